@@ -33,6 +33,7 @@ from ordermart.functions.money import (
     money_sum,
     round_money,
 )
+from ordermart.operators.merge import merge_totals
 from ordermart.plans.enrich import ENRICHED_CTES
 from ordermart.plans.sql import money_sum_sql, round_money_sql, with_ctes
 
@@ -297,6 +298,26 @@ def monthly_sales_summary(monthly: DataFrame) -> DataFrame:
     ).orderBy(F.col("year_month").desc())
 
 
+MERGED_MONTHLY_COLUMNS = MONTHLY_COLUMNS[:8]
+
+
+def merge_monthly_totals(current: DataFrame, delta: DataFrame) -> DataFrame:
+    """Merge two partial monthly customer totals on (year_month, customer_id).
+
+    Counts and quantities are added, money is added exactly, name and state
+    keep the smaller value.  Means and distinct counts are not additive and
+    are left out; `ordermart.streaming.incremental` keeps them exact.
+    """
+    return merge_totals(
+        current,
+        delta,
+        MONTHLY_KEY,
+        sum_cols=["order_count", "total_quantity"],
+        money_cols=["total_revenue", "total_profit"],
+        keep_min=["customer_name", "customer_state"],
+    ).select(*MERGED_MONTHLY_COLUMNS)
+
+
 # Reference SQL.
 
 CUSTOMER_MONTHLY_METRICS_CTE = f"""customer_monthly_metrics AS (
