@@ -319,3 +319,10 @@ def scd1_upsert_from(spark: SparkSession, source_dir: str, current: DataFrame) -
     w = warehouse(spark, source_dir)
     merged = products.apply_product_reloads(current, product_reloads(spark, source_dir))
     return w.store.publish("stg_products", merged, ["product_id"])
+
+
+# Reference SQL of the selective refresh's report.
+SELECTIVE_REFRESH_SQL = (
+    "SELECT * FROM (" + quality.QUALITY_REPORT_SQL + ") WHERE table_name IN ("
+    + ", ".join(f"'{t}'" for t in SELECTIVE_TABLES) + ")"
+)

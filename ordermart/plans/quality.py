@@ -202,3 +202,76 @@ CHECK_VALID_EMAIL_SQL = with_ctes(
     [STG_CUSTOMERS_CTE],
     "SELECT customer_id, email FROM stg_customers WHERE email <> '' AND email NOT LIKE '%@%.%'",
 )
+
+
+def _report_row(table, column, check, severity, failures_sql):
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+        f"'{severity}' AS severity, CAST(({failures_sql}) AS BIGINT) AS failures"
+    )
+
+
+def _report_sql() -> str:
+    from ordermart.plans.marts import LIFETIME_CTES, MONTHLY_SUMMARY_CTE
+    from ordermart.plans.staging import STG_REGIONS_SQL
+
+    rows = []
+    for t, c in (("stg_regions", "region_id"), ("stg_regions", "region")):
+        rows.append(_report_row(t, c, "not_null", "error", f"SELECT count(*) FROM stg_regions WHERE {c} IS NULL"))
+    rows.insert(1, _report_row("stg_regions", "region_id", "unique", "error",
+        "SELECT count(*) FROM (SELECT region_id FROM stg_regions WHERE region_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
+    rows += [
+        _report_row("stg_customers", "customer_id", "not_null", "error", "SELECT count(*) FROM stg_customers WHERE customer_id IS NULL"),
+        _report_row("stg_customers", "customer_id", "unique", "error",
+            "SELECT count(*) FROM (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+        _report_row("stg_customers", "full_name", "not_null", "error", "SELECT count(*) FROM stg_customers WHERE full_name IS NULL"),
+        _report_row("stg_customers", "email", "valid_email", "error",
+            "SELECT count(*) FROM stg_customers WHERE email <> '' AND email NOT LIKE '%@%.%'"),
+        _report_row("stg_customers", "state", "accepted_values", "warn",
+            "SELECT count(DISTINCT state) FROM stg_customers WHERE state NOT IN ('CA', 'TX', 'NY', 'FL', 'IL', 'PA', 'OH', 'Unknown')"),
+        _report_row("stg_products", "product_id", "not_null", "error", "SELECT count(*) FROM stg_products WHERE product_id IS NULL"),
+        _report_row("stg_products", "product_id", "unique", "error",
+            "SELECT count(*) FROM (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+        _report_row("stg_products", "price", "not_null", "error", "SELECT count(*) FROM stg_products WHERE price IS NULL"),
+        _report_row("stg_products", "price", "positive_values", "error", "SELECT count(*) FROM stg_products WHERE price <= 0"),
+        _report_row("stg_products", "category", "not_null", "error", "SELECT count(*) FROM stg_products WHERE category IS NULL"),
+    ]
+    rows += [
+        _report_row("stg_orders", c, "not_null", "error", f"SELECT count(*) FROM stg_orders WHERE {c} IS NULL")
+        for c in RAW_ORDER_COLUMNS
+    ]
+    rows.append(_report_row("stg_orders", "order_id", "unique", "error",
+        "SELECT count(*) FROM (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
+    rows += [
+        _report_row("stg_orders", c, "positive_values", "error", f"SELECT count(*) FROM stg_orders WHERE {c} <= 0")
+        for c in POSITIVE_ORDER_COLUMNS
+    ]
+    rows += [
+        _report_row("stg_orders", "customer_id", "relationships", "warn",
+            "SELECT count(*) FROM stg_orders o WHERE NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = o.customer_id)"),
+        _report_row("stg_orders", "product_id", "relationships", "warn",
+            "SELECT count(*) FROM stg_orders o WHERE NOT EXISTS (SELECT 1 FROM stg_products p WHERE p.product_id = o.product_id)"),
+        _report_row("customer_lifetime_value", "customer_id", "not_null", "error",
+            "SELECT count(*) FROM customer_lifetime_value WHERE customer_id IS NULL"),
+        _report_row("customer_lifetime_value", "customer_id", "unique", "error",
+            "SELECT count(*) FROM (SELECT customer_id FROM customer_lifetime_value GROUP BY 1 HAVING count(*) > 1)"),
+        _report_row("customer_lifetime_value", "total_revenue", "not_null", "error",
+            "SELECT count(*) FROM customer_lifetime_value WHERE total_revenue IS NULL"),
+        _report_row("monthly_sales_summary", "year_month", "not_null", "error",
+            "SELECT count(*) FROM monthly_sales_summary WHERE year_month IS NULL"),
+        _report_row("monthly_sales_summary", "year_month", "unique", "error",
+            "SELECT count(*) FROM (SELECT year_month FROM monthly_sales_summary GROUP BY 1 HAVING count(*) > 1)"),
+    ]
+    body = "\nUNION ALL ".join(rows)
+    return with_ctes(
+        LIFETIME_CTES + [MONTHLY_SUMMARY_CTE, f"stg_regions AS ({STG_REGIONS_SQL})"],
+        f"""SELECT *, CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM ({body})""",
+    )
+
+
+QUALITY_REPORT_SQL = _report_sql()
+
+QUALITY_REPORT_TABLE_SQL = (
+    "SELECT * FROM (" + QUALITY_REPORT_SQL + ") WHERE table_name = 'stg_orders'"
+)

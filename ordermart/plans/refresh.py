@@ -136,3 +136,8 @@ def selective_refresh(
 ) -> DataFrame:
     """Rebuild only `tables` under `root`; report the checks of those tables."""
     return Warehouse(spark, source_dir, root, loaded_at).refresh(tables)
+
+
+# Reference SQL of the full refresh's report: the 30 checks over the tables
+# a refresh builds from the raw exports.
+FULL_REFRESH_SQL = quality.QUALITY_REPORT_SQL
