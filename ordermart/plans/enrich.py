@@ -100,7 +100,9 @@ def orders_enriched(
     ).select(*ENRICHED_COLUMNS)
 
 
-ORDERS_ENRICHED_CTE = f"""orders_enriched AS (
+def orders_enriched_cte(orders: str = "stg_orders", name: str = "orders_enriched") -> str:
+    """SQL of the enriched orders over the staged orders `orders`."""
+    return f"""{name} AS (
   SELECT o.order_id, o.order_date, o.year, o.quarter, o.month,
          CAST(isodow(o.order_date) AS INTEGER) AS day_of_week,
          CAST(date_trunc('month', o.order_date) AS DATE) AS month_start_date,
@@ -115,10 +117,13 @@ ORDERS_ENRICHED_CTE = f"""orders_enriched AS (
          coalesce(p.brand, '') AS product_brand,
          o.quantity, o.unit_price, o.total_amount,
          {round_money_sql("o.total_amount * 30 / 100")} AS profit_amount
-  FROM stg_orders o
+  FROM {orders} o
   LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
   LEFT JOIN stg_products p ON o.product_id = p.product_id)"""
 
+
+ORDERS_ENRICHED_CTE = orders_enriched_cte()
+
 # CTEs from the raw tables up to the enriched orders.
 ENRICHED_CTES = [STG_ORDERS_CTE, STG_CUSTOMERS_CTE, STG_PRODUCTS_CTE, ORDERS_ENRICHED_CTE]
 

@@ -320,7 +320,9 @@ def merge_monthly_totals(current: DataFrame, delta: DataFrame) -> DataFrame:
 
 # Reference SQL.
 
-CUSTOMER_MONTHLY_METRICS_CTE = f"""customer_monthly_metrics AS (
+def customer_monthly_metrics_cte(source: str = "orders_enriched") -> str:
+    """SQL of customer_monthly_metrics over the enriched rows `source`."""
+    return f"""customer_monthly_metrics AS (
   SELECT month_start_date AS year_month, customer_id,
          min(customer_name) AS customer_name, min(customer_state) AS customer_state,
          count(*) AS order_count,
@@ -330,9 +332,14 @@ CUSTOMER_MONTHLY_METRICS_CTE = f"""customer_monthly_metrics AS (
          {round_money_sql(money_sum_sql("total_amount") + " / count(*)")} AS avg_order_value,
          count(DISTINCT product_id) AS unique_products_purchased,
          count(DISTINCT product_category) AS unique_categories_purchased
-  FROM orders_enriched GROUP BY month_start_date, customer_id)"""
+  FROM {source} GROUP BY month_start_date, customer_id)"""
 
-DAILY_SALES_CTE = f"""daily_sales AS (
+
+CUSTOMER_MONTHLY_METRICS_CTE = customer_monthly_metrics_cte()
+
+def daily_sales_cte(source: str = "orders_enriched") -> str:
+    """SQL of daily_sales over the enriched rows `source`."""
+    return f"""daily_sales AS (
   SELECT order_date, product_id, customer_state,
          count(*) AS order_count,
          CAST(sum(quantity) AS BIGINT) AS total_quantity,
@@ -340,7 +347,10 @@ DAILY_SALES_CTE = f"""daily_sales AS (
          {round_money_sql(money_sum_sql("total_amount") + " * 30 / 100")} AS total_profit,
          {round_money_sql(money_sum_sql("total_amount") + " / count(*)")} AS avg_order_value,
          count(DISTINCT customer_id) AS unique_customers
-  FROM orders_enriched GROUP BY order_date, product_id, customer_state)"""
+  FROM {source} GROUP BY order_date, product_id, customer_state)"""
+
+
+DAILY_SALES_CTE = daily_sales_cte()
 
 CUSTOMER_BASE_CTE = f"""customer_base AS (
   SELECT customer_id,

@@ -198,19 +198,24 @@ stg_products AS (
       ORDER BY product_name DESC, category DESC, brand DESC, price DESC) AS rn
     FROM clean_products) WHERE rn = 1)"""
 
-STG_ORDERS_CTE = f"""clean_orders AS (
+def stg_orders_cte(source: str = "raw_orders", name: str = "stg_orders", day: str = "order_date") -> str:
+    """SQL of the staged orders over `source`; `day` gives the order date."""
+    return f"""{name}_clean AS (
   SELECT order_id, customer_id, product_id, order_date,
          greatest(coalesce(quantity, 1), 1) AS quantity,
          {round_money_sql("greatest(CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0.0 ELSE total_amount END, 0.0)")} AS total_amount
-  FROM raw_orders
+  FROM {source}
   WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
     AND product_id IS NOT NULL AND order_date IS NOT NULL),
-stg_orders AS (
-  SELECT order_id, customer_id, product_id, order_date, quantity, total_amount,
+{name} AS (
+  SELECT order_id, customer_id, product_id, {day} AS order_date, quantity, total_amount,
          {round_money_sql("total_amount / quantity")} AS unit_price,
-         CAST(year(order_date) AS INTEGER) AS year,
-         CAST(quarter(order_date) AS INTEGER) AS quarter,
-         CAST(month(order_date) AS INTEGER) AS month
+         CAST(year({day}) AS INTEGER) AS year,
+         CAST(quarter({day}) AS INTEGER) AS quarter,
+         CAST(month({day}) AS INTEGER) AS month
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, order_date, order_id
           ORDER BY product_id DESC, quantity DESC, total_amount DESC) AS rn
-        FROM clean_orders) WHERE rn = 1)"""
+        FROM {name}_clean) WHERE rn = 1)"""
+
+
+STG_ORDERS_CTE = stg_orders_cte()
