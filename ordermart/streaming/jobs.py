@@ -32,15 +32,22 @@ from ordermart.streaming.state import IncrementalSummary, fold_stream
 class FeedRun:
     """One run of the feed jobs over a source folder, in its own folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        root: str | None = None,
+        max_files_per_trigger: int | None = None,
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or new_run_folder(spark, "feed")
+        self.max_files_per_trigger = max_files_per_trigger
         self.warehouse = Warehouse(spark, source_dir, f"{self.root}/tables")
 
-    def feed_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def feed_stream(self) -> DataFrame:
         stream = feed.read_feed_stream(
-            self.spark, source_path(self.source_dir, "order_feed"), max_files_per_trigger
+            self.spark, source_path(self.source_dir, "order_feed"), self.max_files_per_trigger
         )
         return feed.without_repeated_deliveries(stream)
 

@@ -133,7 +133,9 @@ def fold_stream(
         prepared = prepare(batch) if prepare else batch
         prepared = prepared.persist()
         try:
-            fold(prepared, f"stream-{batch_id:012d}")
+            # Micro-batches that only advance the watermark carry no rows.
+            if not prepared.isEmpty():
+                fold(prepared, f"stream-{batch_id:012d}")
         finally:
             prepared.unpersist()
 

@@ -9,6 +9,7 @@ import pytest
 
 from ordermart import jobs
 from ordermart.plans import columns, enrich, marts, quality, refresh, reports, staging
+from ordermart.streaming import jobs as feed_jobs
 from tests.frames import difference, duck
 
 CASES = {
@@ -56,6 +57,22 @@ CASES = {
     "quality_report_table": (jobs.quality_report_table_job, quality.QUALITY_REPORT_TABLE_SQL),
     "full_refresh": (jobs.full_refresh_job, refresh.FULL_REFRESH_SQL),
     "selective_refresh": (jobs.selective_refresh_job, jobs.SELECTIVE_REFRESH_SQL),
+    "order_feed_landing": (feed_jobs.order_feed_landing_job, feed_jobs.ORDER_FEED_LANDING_SQL),
+    "orders_enriched_stream": (feed_jobs.orders_enriched_stream_job, feed_jobs.ORDERS_ENRICHED_STREAM_SQL),
+    "daily_sales_stream": (feed_jobs.daily_sales_stream_job, feed_jobs.DAILY_SALES_STREAM_SQL),
+    "daily_sales_incremental": (feed_jobs.daily_sales_incremental_job, feed_jobs.DAILY_SALES_INCREMENTAL_SQL),
+    "customer_monthly_metrics_incremental": (
+        feed_jobs.customer_monthly_metrics_incremental_job,
+        feed_jobs.CUSTOMER_MONTHLY_METRICS_INCREMENTAL_SQL,
+    ),
+    "customer_lifetime_value_with_feed": (
+        feed_jobs.customer_lifetime_value_with_feed_job,
+        feed_jobs.CUSTOMER_LIFETIME_VALUE_WITH_FEED_SQL,
+    ),
+    "monthly_sales_summary_with_feed": (
+        feed_jobs.monthly_sales_summary_with_feed_job,
+        feed_jobs.MONTHLY_SALES_SUMMARY_WITH_FEED_SQL,
+    ),
 }
 
 
