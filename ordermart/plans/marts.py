@@ -191,22 +191,23 @@ def customer_base(monthly: DataFrame) -> DataFrame:
     )
 
 
-def latest_purchase_month(base: DataFrame):
-    """Latest purchase month over all customers, as a scalar subquery.
+def latest_purchase_month(monthly: DataFrame):
+    """Latest purchase month in the data, as a scalar subquery.
 
-    Evaluated once and inlined as a value, so no join or global window over
-    the customers is needed.
+    The maximum month of the monthly metrics equals the largest
+    last_purchase_date over customers, without grouping the customers.  It
+    is evaluated once and inlined as a value, so no join or global window
+    over the customers is needed.
     """
-    return base.select(F.max("last_purchase_date")).scalar()
+    return monthly.select(F.max("year_month")).scalar()
 
 
-def with_recency(base: DataFrame) -> DataFrame:
+def with_recency(base: DataFrame, latest) -> DataFrame:
     """Adds latest_month and months_since_last_purchase.
 
     Recency is measured to the latest purchase month in the data, not to
     today, so a rebuild of old data gives the same statuses.
     """
-    latest = latest_purchase_month(base)
     return base.withColumn("latest_month", latest).withColumn(
         "months_since_last_purchase", month_diff("last_purchase_date", "latest_month")
     )
@@ -219,7 +220,7 @@ def customer_lifetime_value(
     at_risk: int = AT_RISK_MONTHS,
 ) -> DataFrame:
     """Lifetime value per customer with segment, tenure, recency and status."""
-    base = with_recency(customer_base(monthly))
+    base = with_recency(customer_base(monthly), latest_purchase_month(monthly))
     return base.select(
         "customer_id",
         "customer_name",
@@ -248,14 +249,16 @@ def monthly_base(monthly: DataFrame) -> DataFrame:
     """Monthly metrics rolled up per month.
 
     total_products_sold sums distinct products per customer, so it counts
-    customer-product pairs, not units.
+    customer-product pairs, not units.  The monthly metrics hold one row per
+    (year_month, customer_id), so the buyers of a month are its rows: a
+    plain count gives the distinct count without a shuffle on the customer.
     """
     return monthly.groupBy("year_month").agg(
         F.sum("order_count").alias("total_orders"),
         F.sum("total_quantity").alias("total_quantity"),
         money_sum("total_revenue").alias("total_revenue"),
         money_sum("total_profit").alias("total_profit"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count(F.lit(1)).alias("unique_customers"),
         F.sum("unique_products_purchased").alias("total_products_sold"),
     )
 

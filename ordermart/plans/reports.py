@@ -32,6 +32,7 @@ from ordermart.plans.marts import (
     MONTHLY_CTES,
     SUMMARY_CTES,
     customer_base,
+    latest_purchase_month,
     monthly_base,
     with_previous_month,
     with_recency,
@@ -66,7 +67,7 @@ def customer_tenure(monthly: DataFrame) -> DataFrame:
 def customer_recency(monthly: DataFrame) -> DataFrame:
     """Months from each customer's last purchase month to the latest one."""
     base = customer_base(monthly).select("customer_id", "last_purchase_date")
-    return with_recency(base).select(
+    return with_recency(base, latest_purchase_month(monthly)).select(
         "customer_id", "last_purchase_date", "latest_month", "months_since_last_purchase"
     )
 
