@@ -128,32 +128,49 @@ def repair_amount(c="total_amount") -> Column:
     return clamp_min(c, AMOUNT_FLOOR)
 
 
+def repair_order_columns(df: DataFrame) -> DataFrame:
+    """Repaired quantity and the rounded repaired amount."""
+    return df.withColumns(
+        {
+            "quantity": repair_quantity(),
+            "total_amount": round_money(repair_amount()),
+        }
+    )
+
+
 def clean_order_columns(df: DataFrame) -> DataFrame:
     """Repaired quantity, rounded repaired amount and the unit price.
 
     Two steps on purpose: unit price divides the already rounded amount.
     """
-    fixed = df.withColumns(
-        {
-            "quantity": repair_quantity(),
-            "total_amount": round_money(repair_amount()),
-        }
+    return with_unit_price(repair_order_columns(df))
+
+
+def with_unit_price(df: DataFrame) -> DataFrame:
+    return df.withColumn("unit_price", unit_price("total_amount", "quantity"))
+
+
+def latest_repaired_orders(raw: DataFrame) -> DataFrame:
+    """Orders with all required columns, repaired, one row per order key.
+
+    Among rows of a key, the one greatest in (product_id, quantity,
+    total_amount) after repair survives; the unit price, a function of that
+    payload, is added after the collapse so the shuffle carries less.
+    """
+    required = require_keys(raw, REQUIRED_ORDER_COLUMNS).select(
+        *REQUIRED_ORDER_COLUMNS, "quantity", "total_amount"
     )
-    return fixed.withColumn("unit_price", unit_price("total_amount", "quantity"))
+    best = latest_by_key(repair_order_columns(required), ORDER_KEY, ORDER_PAYLOAD)
+    return with_unit_price(best)
 
 
 def stg_orders(raw: DataFrame, loaded_at=None) -> DataFrame:
     """Orders with both ids and a date, repaired, one row per order key.
 
     The key is (customer_id, order_date, order_id): an order id staged on two
-    dates stays twice.  Among rows of a key, the one greatest in
-    (product_id, quantity, total_amount) after repair survives.
+    dates stays twice.
     """
-    required = require_keys(raw, REQUIRED_ORDER_COLUMNS).select(
-        *REQUIRED_ORDER_COLUMNS, "quantity", "total_amount"
-    )
-    cleaned = clean_order_columns(required)
-    best = latest_by_key(cleaned, ORDER_KEY, ORDER_PAYLOAD)
+    best = latest_repaired_orders(raw)
     parts = date_part_columns("order_date")
     return best.select(
         "order_id",

@@ -17,16 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart import schemas
 from ordermart.functions.calendar import date_part_columns
-from ordermart.operators.cleaning import require_keys
-from ordermart.operators.dedupe import latest_by_key
 from ordermart.plans import enrich
-from ordermart.plans.staging import (
-    ORDER_KEY,
-    ORDER_PAYLOAD,
-    REQUIRED_ORDER_COLUMNS,
-    clean_order_columns,
-    load_time,
-)
+from ordermart.plans.staging import latest_repaired_orders, load_time
 from ordermart.sources.tables import _hadoop_path
 
 # How long after its first delivery a copy of a feed row may still arrive.
@@ -120,10 +112,7 @@ def stage_feed_orders(feed: DataFrame, loaded_at=None) -> DataFrame:
     row per (customer_id, order time, order_id) with the staging survivor
     rule; then order_date becomes the UTC day of the order time.
     """
-    required = require_keys(feed, REQUIRED_ORDER_COLUMNS).select(
-        *REQUIRED_ORDER_COLUMNS, "quantity", "total_amount"
-    )
-    best = latest_by_key(clean_order_columns(required), ORDER_KEY, ORDER_PAYLOAD)
+    best = latest_repaired_orders(feed)
     day = best.withColumn("order_date", utc_day("order_date"))
     parts = date_part_columns("order_date")
     return day.select(
