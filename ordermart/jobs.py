@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.plans import approx, columns, enrich, marts, products, quality, reports, staging
+from ordermart.plans.enrich import ENRICHED_CTES
 from ordermart.plans.refresh import Warehouse
+from ordermart.plans.sql import with_ctes
 from ordermart.sources import readers
 from ordermart.sources.tables import new_run_folder, write_sorted
 
@@ -326,3 +328,10 @@ SELECTIVE_REFRESH_SQL = (
     "SELECT * FROM (" + quality.QUALITY_REPORT_SQL + ") WHERE table_name IN ("
     + ", ".join(f"'{t}'" for t in SELECTIVE_TABLES) + ")"
 )
+
+# Reference SQL of the sorted round trip: the enriched orders' listed columns.
+SORTED_TABLE_ROUNDTRIP_SQL = with_ctes(
+    ENRICHED_CTES,
+    """SELECT order_id, order_date, customer_id, product_id, quantity, total_amount, profit_amount
+FROM orders_enriched""",
+)

@@ -443,3 +443,15 @@ MONTHLY_SALES_SUMMARY_SQL = with_ctes(
        revenue_growth_pct, customer_growth_pct
 FROM monthly_sales_summary ORDER BY year_month DESC""",
 )
+
+DAILY_SALES_ENGINE_MERGE_SQL = with_ctes(
+    ENRICHED_CTES + [DAILY_SALES_CTE],
+    f"""SELECT order_date, product_id, min(customer_state) AS customer_state,
+       CAST(sum(order_count) AS BIGINT) AS order_count,
+       CAST(sum(total_quantity) AS BIGINT) AS total_quantity,
+       {money_sum_sql("total_revenue")} AS total_revenue,
+       {money_sum_sql("total_profit")} AS total_profit,
+       {money_sum_sql("avg_order_value")} AS avg_order_value,
+       CAST(sum(unique_customers) AS BIGINT) AS unique_customers
+FROM daily_sales GROUP BY order_date, product_id""",
+)

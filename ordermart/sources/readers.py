@@ -76,3 +76,9 @@ def source_row_counts(sources: dict[str, DataFrame]) -> DataFrame:
         for name, df in sources.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL of the source row counts.
+READ_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES
+)

@@ -9,10 +9,14 @@ import pytest
 
 from ordermart import jobs
 from ordermart.plans import columns, enrich, marts, quality, refresh, reports, staging
+from ordermart.sources import readers
 from ordermart.streaming import jobs as feed_jobs
 from tests.frames import difference, duck
 
 CASES = {
+    "read_sources": (jobs.read_sources_job, readers.READ_SOURCES_SQL),
+    "sorted_table_roundtrip": (jobs.sorted_table_roundtrip_job, jobs.SORTED_TABLE_ROUNDTRIP_SQL),
+    "daily_sales_engine_merge": (jobs.daily_sales_engine_merge_job, marts.DAILY_SALES_ENGINE_MERGE_SQL),
     "stg_regions": (jobs.stg_regions_job, staging.STG_REGIONS_SQL),
     "require_keys": (jobs.require_keys_job, columns.REQUIRE_KEYS_SQL),
     "fill_defaults": (jobs.fill_defaults_job, columns.FILL_DEFAULTS_SQL),
