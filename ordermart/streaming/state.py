@@ -12,6 +12,12 @@ Each batch writes under `batch=<label>`, replacing what an earlier attempt
 of the same label wrote, so replaying a batch changes nothing.  Members are
 written before totals and a batch counts only once its totals are
 committed, so a stopped write never shows half a batch.
+
+Compaction folds every committed batch into one new batch and records the
+labels it covers; readers then skip the covered batches, so the number of
+folders a reader merges stays small however long the stream runs.  A
+covered batch replayed later is still skipped, since its rows are already
+in the compacted batch.
 """
 
 from __future__ import annotations
@@ -25,6 +31,7 @@ from ordermart.functions.money import MONEY_DECIMAL
 from ordermart.sources.tables import SUCCESS_MARKER, _exists, _list_dirs
 
 TOTALS = "totals"
+COVERS = "covers"
 LG_NOM_ENTRIES = 16
 
 
@@ -77,7 +84,7 @@ class IncrementalSummary:
             f"{self.root}/{TOTALS}/{part}"
         )
 
-    def labels(self) -> list[str]:
+    def committed(self) -> list[str]:
         """Labels of the batches whose totals are committed."""
         folder = f"{self.root}/{TOTALS}"
         return sorted(
@@ -86,6 +93,39 @@ class IncrementalSummary:
             if d.startswith("batch=") and _exists(self.spark, f"{folder}/{d}/{SUCCESS_MARKER}")
         )
 
+    def labels(self) -> list[str]:
+        """Committed labels not already folded into a committed compaction."""
+        committed = self.committed()
+        compactions = [lb for lb in committed if lb.startswith("compact-")]
+        covered: set[str] = set()
+        if compactions:
+            rows = self._read(COVERS, compactions).select("label").distinct().collect()
+            covered = {r.label for r in rows}
+        return [lb for lb in committed if lb not in covered]
+
+    def compact(self) -> str:
+        """Fold every live batch into one new batch; return its label."""
+        labels = self.labels()
+        if len(labels) < 2:
+            return labels[0] if labels else ""
+        label = f"compact-{labels[-1]}"
+        part = f"batch={label}"
+        for name in self.distinct:
+            self._read(name, labels).select(*self.keys, "member").distinct().write.mode(
+                "overwrite"
+            ).parquet(f"{self.root}/{name}/{part}")
+        self.spark.createDataFrame([(lb,) for lb in labels], "label string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/{COVERS}/{part}")
+        totals = self._read(TOTALS, labels)
+        aggs: list[Column] = [F.sum(c).alias(c) for c in self.counts + self.sums + self.money]
+        aggs += [F.min(c).alias(c) for c in self.mins]
+        aggs += [F.theta_union_agg(out, self.lg).alias(out) for out in self.sketched]
+        totals.groupBy(*self.keys).agg(*aggs).write.mode("overwrite").parquet(
+            f"{self.root}/{TOTALS}/{part}"
+        )
+        return label
+
     def _read(self, name: str, labels) -> DataFrame:
         paths = [f"{self.root}/{name}/batch={lb}" for lb in labels]
         return self.spark.read.parquet(*paths)

@@ -139,3 +139,39 @@ def test_feed_day_is_utc_whatever_the_session_zone(spark):
         assert stamp.select(feed.utc_day("t")).first()[0].isoformat() == "2025-01-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_compaction_keeps_the_summary(spark, sf0001, tmp_path, bounds, expected_daily):
+    src = str(tmp_path / "src")
+    _copy_raw(spark, sf0001, src)
+    for lo, hi in bounds[:3]:
+        _deliver(spark, sf0001, src, lo, hi)
+    root = str(tmp_path / "run")
+    _, state = _daily(spark, src, root, max_files=1)
+    label = state.compact()
+    assert state.labels() == [label]
+    _deliver(spark, sf0001, src, *bounds[3])
+    got, state = _daily(spark, src, root, max_files=1)
+    assert len(state.labels()) == 2
+    assert difference(got.toPandas(), expected_daily) is None
+    # Replaying a batch that the compaction already holds changes nothing.
+    batch = FeedRun(spark, src, root=root).enrich(
+        spark.read.parquet(f"{sf0001}/order_feed.parquet").where(F.col("batch_id") < bounds[0][1])
+    )
+    covered = [lb for lb in state.committed() if lb.startswith("stream-")][0]
+    summaries.fold_daily_sales(state, batch, covered)
+    assert difference(summaries.daily_sales_summary(state).toPandas(), expected_daily) is None
+
+
+def test_sketch_compaction_keeps_estimates(spark, sf0001, tmp_path, bounds):
+    src = str(tmp_path / "src")
+    _copy_raw(spark, sf0001, src)
+    for lo, hi in bounds:
+        _deliver(spark, sf0001, src, lo, hi)
+    run = FeedRun(spark, src, root=str(tmp_path / "run"), max_files_per_trigger=1)
+    state = summaries.daily_sales_sketch_state(spark, f"{run.root}/sketch_state")
+    run.run(state, summaries.fold_daily_sales, "sketch")
+    before = summaries.daily_sales_sketch_summary(state).toPandas()
+    state.compact()
+    after = summaries.daily_sales_sketch_summary(state).toPandas()
+    assert difference(after, before) is None
