@@ -191,6 +191,14 @@ def revenue_reconciliation_job(spark, source_dir):
 # Reports.
 
 
+def customer_lifetime_value_deduplicated_job(spark, source_dir):
+    """Lifetime value with repeated customers collapsed to one row each."""
+    w = Warehouse(spark, source_dir, new_run_folder(spark, "plan"))
+    return reports.customer_lifetime_value_deduplicated(
+        w.build("stg_orders"), w.build("stg_customers"), w.build("stg_products")
+    )
+
+
 def segment_status_matrix_job(spark, source_dir):
     return reports.segment_status_matrix(_plan(spark, source_dir, "customer_lifetime_value"))
 

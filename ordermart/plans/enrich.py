@@ -100,7 +100,9 @@ def orders_enriched(
     ).select(*ENRICHED_COLUMNS)
 
 
-def orders_enriched_cte(orders: str = "stg_orders", name: str = "orders_enriched") -> str:
+def orders_enriched_cte(
+    orders: str = "stg_orders", name: str = "orders_enriched", customers: str = "stg_customers"
+) -> str:
     """SQL of the enriched orders over the staged orders `orders`."""
     return f"""{name} AS (
   SELECT o.order_id, o.order_date, o.year, o.quarter, o.month,
@@ -118,7 +120,7 @@ def orders_enriched_cte(orders: str = "stg_orders", name: str = "orders_enriched
          o.quantity, o.unit_price, o.total_amount,
          {round_money_sql("o.total_amount * 30 / 100")} AS profit_amount
   FROM {orders} o
-  LEFT JOIN stg_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN {customers} c ON o.customer_id = c.customer_id
   LEFT JOIN stg_products p ON o.product_id = p.product_id)"""
 
 

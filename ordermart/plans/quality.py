@@ -9,6 +9,8 @@ to 0 fail the positive-values checks.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,11 @@ DECLARED_CHECKS = (
 )
 
 
+def order_checks(table: str) -> list[Check]:
+    """The staged orders' declared checks, applied to another orders table."""
+    return [replace(c, table=table) for c in DECLARED_CHECKS if c.table == "stg_orders"]
+
+
 def checks_for(table_names) -> list[Check]:
     """Declared checks of the named tables, in declaration order."""
     names = set(table_names)
@@ -211,6 +218,30 @@ def _report_row(table, column, check, severity, failures_sql):
     )
 
 
+def order_check_rows(table: str) -> list[str]:
+    """SQL rows of the twelve declared checks of a staged orders table."""
+    rows = [
+        _report_row(table, c, "not_null", "error", f"SELECT count(*) FROM {table} WHERE {c} IS NULL")
+        for c in RAW_ORDER_COLUMNS
+    ]
+    rows.append(_report_row(table, "order_id", "unique", "error",
+        f"SELECT count(*) FROM (SELECT order_id FROM {table} WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
+    rows += [
+        _report_row(table, c, "positive_values", "error", f"SELECT count(*) FROM {table} WHERE {c} <= 0")
+        for c in POSITIVE_ORDER_COLUMNS
+    ]
+    rows += [
+        _report_row(table, "customer_id", "relationships", "warn",
+            f"SELECT count(*) FROM {table} o WHERE NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = o.customer_id)"),
+        _report_row(table, "product_id", "relationships", "warn",
+            f"SELECT count(*) FROM {table} o WHERE NOT EXISTS (SELECT 1 FROM stg_products p WHERE p.product_id = o.product_id)"),
+    ]
+    return rows
+
+
+GRADE_SQL = "CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status"
+
+
 def _report_sql() -> str:
     from ordermart.plans.marts import LIFETIME_CTES, MONTHLY_SUMMARY_CTE
     from ordermart.plans.staging import STG_REGIONS_SQL
@@ -236,21 +267,8 @@ def _report_sql() -> str:
         _report_row("stg_products", "price", "positive_values", "error", "SELECT count(*) FROM stg_products WHERE price <= 0"),
         _report_row("stg_products", "category", "not_null", "error", "SELECT count(*) FROM stg_products WHERE category IS NULL"),
     ]
+    rows += order_check_rows("stg_orders")
     rows += [
-        _report_row("stg_orders", c, "not_null", "error", f"SELECT count(*) FROM stg_orders WHERE {c} IS NULL")
-        for c in RAW_ORDER_COLUMNS
-    ]
-    rows.append(_report_row("stg_orders", "order_id", "unique", "error",
-        "SELECT count(*) FROM (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
-    rows += [
-        _report_row("stg_orders", c, "positive_values", "error", f"SELECT count(*) FROM stg_orders WHERE {c} <= 0")
-        for c in POSITIVE_ORDER_COLUMNS
-    ]
-    rows += [
-        _report_row("stg_orders", "customer_id", "relationships", "warn",
-            "SELECT count(*) FROM stg_orders o WHERE NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = o.customer_id)"),
-        _report_row("stg_orders", "product_id", "relationships", "warn",
-            "SELECT count(*) FROM stg_orders o WHERE NOT EXISTS (SELECT 1 FROM stg_products p WHERE p.product_id = o.product_id)"),
         _report_row("customer_lifetime_value", "customer_id", "not_null", "error",
             "SELECT count(*) FROM customer_lifetime_value WHERE customer_id IS NULL"),
         _report_row("customer_lifetime_value", "customer_id", "unique", "error",
@@ -265,7 +283,7 @@ def _report_sql() -> str:
     body = "\nUNION ALL ".join(rows)
     return with_ctes(
         LIFETIME_CTES + [MONTHLY_SUMMARY_CTE, f"stg_regions AS ({STG_REGIONS_SQL})"],
-        f"""SELECT *, CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+        f"""SELECT *, {GRADE_SQL}
 FROM ({body})""",
     )
 

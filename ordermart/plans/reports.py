@@ -23,7 +23,7 @@ from ordermart.functions.measures import (
     value_segment,
 )
 from ordermart.functions.money import money_sum
-from ordermart.plans.enrich import ENRICHED_CTES
+from ordermart.plans.enrich import ENRICHED_CTES, orders_enriched, orders_enriched_cte
 from ordermart.plans.marts import (
     CUSTOMER_BASE_CTE,
     DAILY_SALES_CTE,
@@ -31,13 +31,23 @@ from ordermart.plans.marts import (
     MONTHLY_SUMMARY_CTE,
     MONTHLY_CTES,
     SUMMARY_CTES,
+    CUSTOMER_BASE_CTE as _BASE,
     customer_base,
+    customer_lifetime_value,
+    customer_monthly_metrics,
+    customer_monthly_metrics_cte,
     latest_purchase_month,
     monthly_base,
     with_previous_month,
     with_recency,
 )
 from ordermart.plans.sql import money_sum_sql, with_ctes
+from ordermart.plans.staging import (
+    STG_CUSTOMERS_CTE,
+    STG_ORDERS_CTE,
+    STG_PRODUCTS_CTE,
+    latest_customer_rows,
+)
 
 VALUABLE_SEGMENTS = ("VIP", "High Value")
 AT_RISK_STATUSES = ("At Risk", "Churned")
@@ -209,6 +219,22 @@ def revenue_reconciliation(layers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def customer_lifetime_value_deduplicated(
+    orders: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Lifetime value with one staged row per customer id.
+
+    Staging keeps a customer registered twice, which repeats each of their
+    orders.  This variant looks orders up against `latest_customer_rows`
+    instead, so revenue and segments count every order once; compared with
+    `customer_lifetime_value` it shows how much repeated customers inflate
+    the figures.
+    """
+    deduplicated = latest_customer_rows(customers)
+    enriched = orders_enriched(orders, deduplicated, products)
+    return customer_lifetime_value(customer_monthly_metrics(enriched))
+
+
 # Reference SQL.
 
 SEGMENT_STATUS_MATRIX_SQL = with_ctes(
@@ -312,3 +338,19 @@ UNION ALL SELECT 'customer_lifetime_value', CAST(sum(lifetime_orders) AS BIGINT)
 UNION ALL SELECT 'monthly_sales_summary', CAST(sum(total_orders) AS BIGINT),
        {money_sum_sql("total_revenue")} FROM monthly_sales_summary""",
 )
+
+CUSTOMER_LIFETIME_VALUE_DEDUPLICATED_SQL = with_ctes(
+    [
+        STG_ORDERS_CTE,
+        STG_CUSTOMERS_CTE,
+        STG_PRODUCTS_CTE,
+        """latest_customers AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+    ORDER BY first_name DESC, last_name DESC, email DESC, city DESC, state DESC) AS rn
+  FROM stg_customers) WHERE rn = 1)""",
+        orders_enriched_cte(customers="latest_customers"),
+        customer_monthly_metrics_cte(),
+        _BASE,
+    ],
+    "SELECT * FROM customer_lifetime_value",
+)

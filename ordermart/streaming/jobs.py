@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.plans import marts
+from ordermart import schemas
+from ordermart.operators.checks import run_checks
+from ordermart.plans import marts, quality
 from ordermart.plans.enrich import ENRICHED_CTES, orders_enriched_cte
 from ordermart.plans.marts import (
     CUSTOMER_BASE_CTE,
@@ -23,7 +25,7 @@ from ordermart.plans.marts import (
 from ordermart.plans.refresh import Warehouse
 from ordermart.plans.sql import with_ctes
 from ordermart.plans.staging import stg_orders_cte
-from ordermart.sources.readers import source_path
+from ordermart.sources.readers import read_source, source_path
 from ordermart.sources.tables import new_run_folder
 from ordermart.streaming import feed, summaries
 from ordermart.streaming.state import IncrementalSummary, fold_stream
@@ -78,6 +80,24 @@ class FeedRun:
         fold(summary, self.warehouse.build("orders_enriched"), "base")
 
 
+def feed_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged orders' twelve declared checks over the staged feed orders.
+
+    Feed rows are staged as the raw orders are (copies collapse on the order
+    key) and checked against the staged customers and products, so bad feed
+    data is graded before it reaches the summaries.
+    """
+    run = FeedRun(spark, source_dir)
+    customers, products = run.dimensions()
+    rows = read_source(spark, source_path(source_dir, "order_feed"), schemas.ORDER_FEED)
+    tables = {
+        "stg_feed_orders": feed.stage_feed_orders(rows),
+        "stg_customers": customers,
+        "stg_products": products,
+    }
+    return run_checks(quality.order_checks("stg_feed_orders"), tables)
+
+
 def order_feed_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land distinct feed rows in an append-only table; return the table."""
     run = FeedRun(spark, source_dir)
@@ -133,6 +153,19 @@ def daily_sales_incremental_job(spark: SparkSession, source_dir: str) -> DataFra
     return summaries.daily_sales_summary(state)
 
 
+def daily_sales_incremental_compacted_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental daily summary after compacting its batches into one.
+
+    Readers then merge a single batch of partials; the table is unchanged.
+    """
+    run = FeedRun(spark, source_dir)
+    state = summaries.daily_sales_state(spark, f"{run.root}/daily_sales_state")
+    run.backfill(summaries.fold_daily_sales, state)
+    run.run(state, summaries.fold_daily_sales, "daily_sales")
+    state.compact()
+    return summaries.daily_sales_summary(state)
+
+
 def monthly_metrics_with_feed(run: FeedRun) -> DataFrame:
     state = summaries.monthly_metrics_state(run.spark, f"{run.root}/monthly_state")
     run.backfill(summaries.fold_monthly_metrics, state)
@@ -208,3 +241,9 @@ MONTHLY_SALES_SUMMARY_WITH_FEED_SQL = with_ctes(
        revenue_growth_pct, customer_growth_pct
 FROM monthly_sales_summary ORDER BY year_month DESC""",
 )
+
+FEED_QUALITY_REPORT_SQL = with_ctes(
+    ENRICHED_CTES[1:3] + _FEED_CTES[:1],
+    "SELECT *, " + quality.GRADE_SQL + " FROM ("
+    + "\nUNION ALL ".join(quality.order_check_rows("stg_feed_orders")) + ")",
+)

@@ -62,6 +62,15 @@ CASES = {
     "full_refresh": (jobs.full_refresh_job, refresh.FULL_REFRESH_SQL),
     "selective_refresh": (jobs.selective_refresh_job, jobs.SELECTIVE_REFRESH_SQL),
     "order_feed_landing": (feed_jobs.order_feed_landing_job, feed_jobs.ORDER_FEED_LANDING_SQL),
+    "daily_sales_incremental_compacted": (
+        feed_jobs.daily_sales_incremental_compacted_job,
+        feed_jobs.DAILY_SALES_INCREMENTAL_SQL,
+    ),
+    "feed_quality_report": (feed_jobs.feed_quality_report_job, feed_jobs.FEED_QUALITY_REPORT_SQL),
+    "customer_lifetime_value_deduplicated": (
+        jobs.customer_lifetime_value_deduplicated_job,
+        reports.CUSTOMER_LIFETIME_VALUE_DEDUPLICATED_SQL,
+    ),
     "orders_enriched_stream": (feed_jobs.orders_enriched_stream_job, feed_jobs.ORDERS_ENRICHED_STREAM_SQL),
     "daily_sales_stream": (feed_jobs.daily_sales_stream_job, feed_jobs.DAILY_SALES_STREAM_SQL),
     "daily_sales_incremental": (feed_jobs.daily_sales_incremental_job, feed_jobs.DAILY_SALES_INCREMENTAL_SQL),
