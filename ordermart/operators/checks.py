@@ -52,6 +52,19 @@ def relationships(child: DataFrame, col: str, parent: DataFrame, field: str) ->
     return child.where(F.col(col).isNotNull()).join(keys, on=col, how="left_anti")
 
 
+def relationship_failures(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """One-row count of child rows whose non-NULL `col` has no parent.
+
+    Child rows are first counted per key, a partial aggregate taken before
+    any shuffle, so only the distinct keys meet the parent in the anti join
+    instead of every child row.
+    """
+    keys = parent.select(F.col(field).alias(col)).where(F.col(col).isNotNull())
+    per_key = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    missing = per_key.join(keys, on=col, how="left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+
+
 def positive_values_failed(col: str) -> Column:
     """True where `col` is at most 0; NULL passes."""
     return F.col(col) <= F.lit(0)
@@ -99,7 +112,7 @@ def _count_failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -
         found = accepted_values(df, check.column, check.params["values"])
     elif check.name == "relationships":
         parent = tables[check.params["to"]]
-        found = relationships(df, check.column, parent, check.params["field"])
+        return relationship_failures(df, check.column, parent, check.params["field"])
     else:
         raise ValueError(f"unknown check {check.name}")
     return found.agg(F.count(F.lit(1)).alias("failures"))
