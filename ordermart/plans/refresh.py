@@ -57,11 +57,12 @@ class Warehouse:
         self.source_dir = source_dir
         self.store = TableStore(spark, root)
         self.loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
-        self._sources: dict[str, DataFrame] | None = None
+        self._sources: dict[str, DataFrame] = {}
 
     def source(self, name: str) -> DataFrame:
-        if self._sources is None:
-            self._sources = read_sources(self.spark, self.source_dir, RAW_INPUTS)
+        """A raw export, schema-checked once when first needed."""
+        if name not in self._sources:
+            self._sources.update(read_sources(self.spark, self.source_dir, (name,)))
         return self._sources[name]
 
     def _input(self, name: str) -> DataFrame:
