@@ -102,6 +102,13 @@ class Warehouse:
         """Build `name`, write it sorted by its key, return the stored table."""
         return self.store.publish(name, self.build(name), SORT_KEYS[name])
 
+    def register_views(self, table_names=None) -> list[str]:
+        """Register the stored tables as temporary views for SQL users."""
+        names = [n for n in (table_names or TABLE_ORDER) if self.store.exists(n)]
+        for name in names:
+            self.store.read(name).createOrReplaceTempView(name)
+        return names
+
     def quality_report(self, table_names=None) -> DataFrame:
         names = list(table_names) if table_names is not None else TABLE_ORDER
         needed = set(names)
