@@ -92,25 +92,27 @@ class TableStore:
     def table_folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _complete(self, name: str, version: str) -> bool:
+        return _exists(self.spark, f"{self.table_folder(name)}/{version}/{SUCCESS_MARKER}")
+
     def versions(self, name: str) -> list[str]:
         """Completed versions of `name`, oldest first."""
-        folder = self.table_folder(name)
-        done = [
-            v
-            for v in _list_dirs(self.spark, folder)
-            if v.startswith("v=")
-            and _exists(self.spark, f"{folder}/{v}/{SUCCESS_MARKER}")
-        ]
-        return sorted(done)
+        listed = [v for v in _list_dirs(self.spark, self.table_folder(name)) if v.startswith("v=")]
+        return sorted(v for v in listed if self._complete(name, v))
+
+    def current_version(self, name: str) -> str | None:
+        """The newest completed version, checking from the newest down."""
+        listed = [v for v in _list_dirs(self.spark, self.table_folder(name)) if v.startswith("v=")]
+        return next((v for v in sorted(listed, reverse=True) if self._complete(name, v)), None)
 
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return self.current_version(name) is not None
 
     def current_path(self, name: str) -> str:
-        versions = self.versions(name)
-        if not versions:
+        version = self.current_version(name)
+        if version is None:
             raise FileNotFoundError(f"table {name} has no published version in {self.root}")
-        return f"{self.table_folder(name)}/{versions[-1]}"
+        return f"{self.table_folder(name)}/{version}"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
