@@ -38,22 +38,22 @@ def read_sorted(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _hadoop_path(spark, path)
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -93,16 +93,16 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _complete(self, name: str, version: str) -> bool:
-        return _exists(self.spark, f"{self.table_folder(name)}/{version}/{SUCCESS_MARKER}")
+        return path_exists(self.spark, f"{self.table_folder(name)}/{version}/{SUCCESS_MARKER}")
 
     def versions(self, name: str) -> list[str]:
         """Completed versions of `name`, oldest first."""
-        listed = [v for v in _list_dirs(self.spark, self.table_folder(name)) if v.startswith("v=")]
+        listed = [v for v in list_dirs(self.spark, self.table_folder(name)) if v.startswith("v=")]
         return sorted(v for v in listed if self._complete(name, v))
 
     def current_version(self, name: str) -> str | None:
         """The newest completed version, checking from the newest down."""
-        listed = [v for v in _list_dirs(self.spark, self.table_folder(name)) if v.startswith("v=")]
+        listed = [v for v in list_dirs(self.spark, self.table_folder(name)) if v.startswith("v=")]
         return next((v for v in sorted(listed, reverse=True) if self._complete(name, v)), None)
 
     def exists(self, name: str) -> bool:

@@ -19,7 +19,7 @@ from ordermart import schemas
 from ordermart.functions.calendar import date_part_columns
 from ordermart.plans import enrich
 from ordermart.plans.staging import latest_repaired_orders, load_time
-from ordermart.sources.tables import _hadoop_path
+from ordermart.sources.tables import hadoop_path
 
 # How long after its first delivery a copy of a feed row may still arrive.
 DELIVERY_WINDOW = "1 day"
@@ -47,7 +47,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     The source lists a folder (or a glob); a single Parquet file is turned
     into a glob matching only that file.
     """
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path

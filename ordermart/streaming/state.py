@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import MONEY_DECIMAL
-from ordermart.sources.tables import SUCCESS_MARKER, _exists, _list_dirs
+from ordermart.sources.tables import SUCCESS_MARKER, list_dirs, path_exists
 
 TOTALS = "totals"
 COVERS = "covers"
@@ -89,8 +89,8 @@ class IncrementalSummary:
         folder = f"{self.root}/{TOTALS}"
         return sorted(
             d.split("=", 1)[1]
-            for d in _list_dirs(self.spark, folder)
-            if d.startswith("batch=") and _exists(self.spark, f"{folder}/{d}/{SUCCESS_MARKER}")
+            for d in list_dirs(self.spark, folder)
+            if d.startswith("batch=") and path_exists(self.spark, f"{folder}/{d}/{SUCCESS_MARKER}")
         )
 
     def labels(self) -> list[str]:

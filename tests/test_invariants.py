@@ -11,14 +11,14 @@ from ordermart.plans.refresh import TABLE_ORDER, Warehouse
 from ordermart import jobs
 
 
-def test_layers_reconcile(spark, odd_dir):
+def test_layers_reconcile(spark, odd_dir, scratch):
     rows = {r.layer: r for r in jobs.revenue_reconciliation_job(spark, odd_dir).collect()}
     base = rows["orders_enriched"]
     for layer in ("customer_monthly_metrics", "daily_sales", "customer_lifetime_value", "monthly_sales_summary"):
         assert rows[layer].order_rows == base.order_rows, layer
         assert rows[layer].revenue == pytest.approx(base.revenue, abs=1e-6), layer
     extra = rows["orders_enriched"].order_rows - rows["stg_orders"].order_rows
-    w = Warehouse(spark, odd_dir, os.path.join(odd_dir, "unused"))
+    w = Warehouse(spark, odd_dir, scratch)
     counts = w.build("stg_customers").groupBy("customer_id").count().where("count > 1")
     repeats = w.build("stg_orders").join(counts, "customer_id").agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
