@@ -134,6 +134,13 @@ class Warehouse:
         return self.quality_report(wanted)
 
 
+def refresh(
+    spark: SparkSession, source_dir: str, root: str, tables=None, loaded_at=None
+) -> DataFrame:
+    """Rebuild all or the named tables under `root`; return their check report."""
+    return Warehouse(spark, source_dir, root, loaded_at).refresh(tables)
+
+
 def full_refresh(spark: SparkSession, source_dir: str, root: str, loaded_at=None) -> DataFrame:
     """Rebuild all nine tables under `root` and return the 30-check report."""
     return Warehouse(spark, source_dir, root, loaded_at).refresh()

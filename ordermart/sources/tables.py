@@ -34,11 +34,22 @@ def write_sorted(df: DataFrame, path: str, sort_by, mode: str = "overwrite") ->
     )
 
 
+def write_table(df: DataFrame, path: str, sort_by) -> None:
+    """Replace the table at `path` with `df`, clustered and sorted by `sort_by`."""
+    write_sorted(df, path, sort_by)
+
+
 def read_sorted(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current published version of table `name` under `root`."""
+    return TableStore(spark, root).read(name)
+
+
 def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system serving `path` (local, HDFS or object store) and the path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,6 +57,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path`; empty if it does not exist."""
     fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
@@ -136,6 +148,8 @@ __all__ = [
     "local_path",
     "new_run_folder",
     "read_sorted",
+    "read_table",
+    "write_table",
     "scratch_root",
     "write_sorted",
 ]

@@ -80,6 +80,18 @@ class FeedRun:
         fold(summary, self.warehouse.build("orders_enriched"), "base")
 
 
+def stream_daily_sales(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Fold the delivered feed into the daily summary kept under `root`.
+
+    Resumes from the checkpoint under `root`, so a scheduled run consumes
+    only what arrived since the previous one.  Returns the current summary.
+    """
+    run = FeedRun(spark, source_dir, root=root)
+    state = summaries.daily_sales_state(spark, f"{root}/daily_sales_state")
+    run.run(state, summaries.fold_daily_sales, "daily_sales")
+    return summaries.daily_sales_summary(state)
+
+
 def feed_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged orders' twelve declared checks over the staged feed orders.
 

@@ -62,6 +62,15 @@ def fold_daily_sales(state: IncrementalSummary, enriched: DataFrame, label) -> N
     state.apply(_with_summary_columns(enriched), label)
 
 
+def update_daily_sales(state: IncrementalSummary, new_orders: DataFrame, label) -> DataFrame:
+    """Fold enriched `new_orders` into the stored summary; return the summary.
+
+    An empty state makes this the backfill; re-applying a label replaces it.
+    """
+    fold_daily_sales(state, new_orders, label)
+    return daily_sales_summary(state)
+
+
 def daily_sales_summary(state: IncrementalSummary) -> DataFrame:
     """The daily sales table from the merged state (exact buyers)."""
     return finish_daily_sales(state.merged()).select(*DAILY_COLUMNS)
