@@ -118,8 +118,9 @@ def _count_failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -
     return found.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _labelled(check: Check, counts: DataFrame, failures: Column) -> DataFrame:
+def _labelled(check: Check, counts: DataFrame, failures: Column, position: int) -> DataFrame:
     return counts.select(
+        F.lit(position).alias("_position"),
         F.lit(check.table).alias("table_name"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.name).alias("check_name"),
@@ -131,11 +132,14 @@ def _labelled(check: Check, counts: DataFrame, failures: Column) -> DataFrame:
 def run_checks(checks, tables: dict[str, DataFrame]) -> DataFrame:
     """Failure counts of `checks` over `tables`, graded pass, warn or fail.
 
-    Row-level checks of one table are counted in one aggregate.  unique
+    Rows come in the order of `checks`.  Row-level checks of one table are
+    counted in one aggregate.  unique
     and accepted_values count offending distinct values, the others count
     offending rows.  Failing checks never raise: the caller decides.
     """
     parts = []
+    checks = list(checks)
+    position = {id(c): i for i, c in enumerate(checks)}
     by_table: dict[str, list[Check]] = {}
     for check in checks:
         by_table.setdefault(check.table, []).append(check)
@@ -149,10 +153,14 @@ def run_checks(checks, tables: dict[str, DataFrame]) -> DataFrame:
                     for i, c in enumerate(row_checks)
                 ]
             )
-            parts += [_labelled(c, counts, F.col(f"_f{i}")) for i, c in enumerate(row_checks)]
+            parts += [
+                _labelled(c, counts, F.col(f"_f{i}"), position[id(c)])
+                for i, c in enumerate(row_checks)
+            ]
         for c in table_checks:
             if c.name not in ROW_CONDITIONS:
-                parts.append(_labelled(c, _count_failures(c, df, tables), F.col("failures")))
+                found = _count_failures(c, df, tables)
+                parts.append(_labelled(c, found, F.col("failures"), position[id(c)]))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -161,4 +169,5 @@ def run_checks(checks, tables: dict[str, DataFrame]) -> DataFrame:
         .when(F.col("severity") == "warn", "warn")
         .otherwise("fail")
     )
-    return report.withColumn("status", status)
+    # One row per check, in declaration order.
+    return report.withColumn("status", status).orderBy("_position").drop("_position")

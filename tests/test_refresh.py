@@ -78,3 +78,16 @@ def test_sorted_files(spark, scratch):
     assert all(prev[1] <= nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
     back = spark.read.parquet(target)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_refresh_and_read_table(spark, sf0001, scratch):
+    from ordermart.plans.refresh import refresh
+    from ordermart.sources.tables import read_table, write_table
+
+    report = refresh(spark, sf0001, scratch, ["stg_regions"])
+    assert [r.check_name for r in report.collect()] == ["not_null", "unique", "not_null"]
+    regions = read_table(spark, scratch, "stg_regions")
+    target = os.path.join(scratch, "regions_copy")
+    write_table(regions, target, ["region_id"])
+    write_table(regions, target, ["region_id"])
+    assert spark.read.parquet(target).count() == regions.count()

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.plans import marts
 from ordermart.streaming import feed, summaries
 from ordermart.streaming.jobs import FeedRun
 from tests.frames import difference, duck
@@ -175,3 +176,27 @@ def test_sketch_compaction_keeps_estimates(spark, sf0001, tmp_path, bounds):
     state.compact()
     after = summaries.daily_sales_sketch_summary(state).toPandas()
     assert difference(after, before) is None
+
+
+def test_scheduled_stream_runs_resume(spark, sf0001, tmp_path, bounds, expected_daily):
+    src = str(tmp_path / "src")
+    _copy_raw(spark, sf0001, src)
+    root = str(tmp_path / "run")
+    _deliver(spark, sf0001, src, *bounds[0])
+    feed_jobs.stream_daily_sales(spark, src, root)
+    for lo, hi in bounds[1:]:
+        _deliver(spark, sf0001, src, lo, hi)
+    got = feed_jobs.stream_daily_sales(spark, src, root)
+    assert difference(got.toPandas(), expected_daily) is None
+
+
+def test_update_daily_sales_backfill_then_batch(spark, sf0001, tmp_path):
+    from ordermart.plans.refresh import Warehouse
+
+    state = summaries.daily_sales_state(spark, str(tmp_path / "state"))
+    enriched = Warehouse(spark, sf0001, str(tmp_path / "t")).build("orders_enriched")
+    first = summaries.update_daily_sales(state, enriched.where("order_id % 3 = 0"), "a")
+    assert first.count() > 0
+    again = summaries.update_daily_sales(state, enriched.where("order_id % 3 <> 0"), "b")
+    want = duck(sf0001).sql(marts.DAILY_SALES_SQL).df()
+    assert difference(again.toPandas(), want) is None
