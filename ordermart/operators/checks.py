@@ -118,22 +118,32 @@ def _count_failures(check: Check, df: DataFrame, tables: dict[str, DataFrame]) -
     return found.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _labelled(check: Check, counts: DataFrame, failures: Column, position: int) -> DataFrame:
-    return counts.select(
-        F.lit(position).alias("_position"),
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.severity).alias("severity"),
-        failures.cast("bigint").alias("failures"),
-    )
+def _labelled(checks_and_counts, counts: DataFrame) -> DataFrame:
+    """Report rows of several checks from one aggregate row of `counts`.
+
+    `checks_and_counts` pairs each check with its position and the column of
+    `counts` holding its failures.  Exploding one array keeps the aggregate a
+    single branch of the report's plan, computed once.
+    """
+    rows = [
+        F.struct(
+            F.lit(position).alias("_position"),
+            F.lit(check.table).alias("table_name"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("check_name"),
+            F.lit(check.severity).alias("severity"),
+            F.col(failures).cast("bigint").alias("failures"),
+        )
+        for check, position, failures in checks_and_counts
+    ]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def run_checks(checks, tables: dict[str, DataFrame]) -> DataFrame:
     """Failure counts of `checks` over `tables`, graded pass, warn or fail.
 
-    Rows come in the order of `checks`.  Row-level checks of one table are
-    counted in one aggregate.  unique
+    Rows come in the order of `checks`.  Row-level checks of one table and
+    its first uniqueness check share one grouped pass over the table.  unique
     and accepted_values count offending distinct values, the others count
     offending rows.  Failing checks never raise: the caller decides.
     """
@@ -146,21 +156,30 @@ def run_checks(checks, tables: dict[str, DataFrame]) -> DataFrame:
     for table, table_checks in by_table.items():
         df = tables[table]
         row_checks = [c for c in table_checks if c.name in ROW_CONDITIONS]
-        if row_checks:
-            counts = df.agg(
-                *[
-                    F.count_if(ROW_CONDITIONS[c.name](c.column, c.params)).alias(f"_f{i}")
-                    for i, c in enumerate(row_checks)
-                ]
+        uniques = [c for c in table_checks if c.name == "unique"]
+        conds = [
+            F.count_if(ROW_CONDITIONS[c.name](c.column, c.params)).alias(f"_f{i}")
+            for i, c in enumerate(row_checks)
+        ]
+        labelled = [(c, position[id(c)], f"_f{i}") for i, c in enumerate(row_checks)]
+        if uniques:
+            # One pass for the row-level checks and the first uniqueness
+            # check: count per value of its column (combined map-side), then
+            # total the groups.
+            key = uniques[0].column
+            grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *conds)
+            counts = grouped.agg(
+                F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_u"),
+                *[F.coalesce(F.sum(f"_f{i}"), F.lit(0)).alias(f"_f{i}") for i in range(len(row_checks))],
             )
-            parts += [
-                _labelled(c, counts, F.col(f"_f{i}"), position[id(c)])
-                for i, c in enumerate(row_checks)
-            ]
+            labelled.append((uniques[0], position[id(uniques[0])], "_u"))
+            parts.append(_labelled(labelled, counts))
+        elif row_checks:
+            parts.append(_labelled(labelled, df.agg(*conds)))
         for c in table_checks:
-            if c.name not in ROW_CONDITIONS:
+            if c.name not in ROW_CONDITIONS and c not in uniques[:1]:
                 found = _count_failures(c, df, tables)
-                parts.append(_labelled(c, found, F.col("failures"), position[id(c)]))
+                parts.append(_labelled([(c, position[id(c)], "failures")], found))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
