@@ -2,18 +2,21 @@
 
 Spark cannot keep an exact distinct count in a streaming aggregation, and a
 Parquet sink cannot update rows in place.  So a summary is stored in a form
-that merges by addition: per batch, the partial totals of each key (money
-as exact decimals) and, for each distinct count, the distinct (key, member)
-rows -- or a theta sketch per key when approximate counts suffice.  The
-summary is the merge of all batches; a distinct member seen in two batches
-counts once.
-
-Each batch writes under `batch=<label>`, replacing what an earlier attempt
-of the same label wrote, so replaying a batch changes nothing.  Members are
-written before totals and a batch counts only once its totals are
-committed, so a stopped write never shows half a batch.
-
-Compaction folds every committed batch into one new batch and records the
+that merges by addition.  Each batch writes one partial table grouped by
+the summary key together with the columns whose distinct values are
+counted (the buyer, or the product and category): per group a row count,
+sums, exact decimal money and minimums.  Totals of a key are the sums over
+its groups, and a distinct count is the number of distinct member values
+over all batches, so a buyer seen in two batches counts once.  When
+approximate counts suffice, the partial is grouped by the key alone and
+carries a theta sketch of the members instead.
+
+Each batch writes under `batch=<label>` in a single write, replacing what
+an earlier attempt of the same label wrote, so replaying a batch changes
+nothing; a batch counts once Spark's success marker is written, so a
+stopped write never shows half a batch.
+
+Compaction folds every live batch into one new batch and records the
 labels it covers; readers then skip the covered batches, so the number of
 folders a reader merges stays small however long the stream runs.  A
 covered batch replayed later is still skipped, since its rows are already
@@ -22,21 +25,25 @@ in the compacted batch.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import MONEY_DECIMAL
 from ordermart.sources.tables import SUCCESS_MARKER, list_dirs, path_exists
 
-TOTALS = "totals"
+PARTIALS = "partials"
 COVERS = "covers"
 LG_NOM_ENTRIES = 16
 
 
 class IncrementalSummary:
-    """A keyed summary under `root` that batches of rows are folded into."""
+    """A keyed summary under `root` that batches of rows are folded into.
+
+    `counts` are row counts, `sums` plain sums, `money` exact two-place sums,
+    `mins` smallest values; `distinct` maps output names to the columns whose
+    distinct values are counted exactly, `sketched` to columns estimated with
+    theta sketches.
+    """
 
     def __init__(
         self,
@@ -61,32 +68,36 @@ class IncrementalSummary:
         self.distinct = dict(distinct or {})
         self.sketched = dict(sketched or {})
         self.lg = lg_nom_entries
+        self.members = list(dict.fromkeys(self.distinct.values()))
 
-    def _partial_totals(self, rows: DataFrame) -> DataFrame:
+    def _grain(self) -> list[str]:
+        return self.keys + self.members
+
+    def _partial(self, rows: DataFrame) -> DataFrame:
+        """One batch's rows aggregated to the key and member columns."""
         aggs: list[Column] = [F.count(F.lit(1)).alias(c) for c in self.counts]
         aggs += [F.sum(c).alias(c) for c in self.sums]
         aggs += [F.sum(F.col(c).cast(MONEY_DECIMAL)).alias(c) for c in self.money]
         aggs += [F.min(c).alias(c) for c in self.mins]
         aggs += [F.theta_sketch_agg(src, self.lg).alias(out) for out, src in self.sketched.items()]
-        return rows.groupBy(*self.keys).agg(*aggs)
+        return rows.groupBy(*self._grain()).agg(*aggs)
 
-    def _members(self, rows: DataFrame, source: str) -> DataFrame:
-        return rows.select(*self.keys, F.col(source).alias("member")).distinct()
+    def _refold(self, partials: DataFrame, keys) -> DataFrame:
+        """Partials re-aggregated to `keys`; sketches stay mergeable."""
+        aggs: list[Column] = [F.sum(c).alias(c) for c in self.counts + self.sums + self.money]
+        aggs += [F.min(c).alias(c) for c in self.mins]
+        aggs += [F.theta_union_agg(out, self.lg).alias(out) for out in self.sketched]
+        return partials.groupBy(*keys).agg(*aggs)
 
     def apply(self, rows: DataFrame, label) -> None:
         """Fold `rows` in as batch `label`; re-applying a label replaces it."""
-        part = f"batch={label}"
-        for name, source in self.distinct.items():
-            self._members(rows, source).write.mode("overwrite").parquet(
-                f"{self.root}/{name}/{part}"
-            )
-        self._partial_totals(rows).write.mode("overwrite").parquet(
-            f"{self.root}/{TOTALS}/{part}"
+        self._partial(rows).write.mode("overwrite").parquet(
+            f"{self.root}/{PARTIALS}/batch={label}"
         )
 
     def committed(self) -> list[str]:
-        """Labels of the batches whose totals are committed."""
-        folder = f"{self.root}/{TOTALS}"
+        """Labels of the batches whose partials are committed."""
+        folder = f"{self.root}/{PARTIALS}"
         return sorted(
             d.split("=", 1)[1]
             for d in list_dirs(self.spark, folder)
@@ -103,6 +114,10 @@ class IncrementalSummary:
             covered = {r.label for r in rows}
         return [lb for lb in committed if lb not in covered]
 
+    def _read(self, name: str, labels) -> DataFrame:
+        paths = [f"{self.root}/{name}/batch={lb}" for lb in labels]
+        return self.spark.read.parquet(*paths)
+
     def compact(self) -> str:
         """Fold every live batch into one new batch; return its label."""
         labels = self.labels()
@@ -110,32 +125,20 @@ class IncrementalSummary:
             return labels[0] if labels else ""
         label = f"compact-{labels[-1]}"
         part = f"batch={label}"
-        for name in self.distinct:
-            self._read(name, labels).select(*self.keys, "member").distinct().write.mode(
-                "overwrite"
-            ).parquet(f"{self.root}/{name}/{part}")
         self.spark.createDataFrame([(lb,) for lb in labels], "label string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(f"{self.root}/{COVERS}/{part}")
-        totals = self._read(TOTALS, labels)
-        aggs: list[Column] = [F.sum(c).alias(c) for c in self.counts + self.sums + self.money]
-        aggs += [F.min(c).alias(c) for c in self.mins]
-        aggs += [F.theta_union_agg(out, self.lg).alias(out) for out in self.sketched]
-        totals.groupBy(*self.keys).agg(*aggs).write.mode("overwrite").parquet(
-            f"{self.root}/{TOTALS}/{part}"
+        self._refold(self._read(PARTIALS, labels), self._grain()).write.mode("overwrite").parquet(
+            f"{self.root}/{PARTIALS}/{part}"
         )
         return label
 
-    def _read(self, name: str, labels) -> DataFrame:
-        paths = [f"{self.root}/{name}/batch={lb}" for lb in labels]
-        return self.spark.read.parquet(*paths)
-
     def merged(self) -> DataFrame:
-        """The summary over every committed batch, one row per key."""
+        """The summary over every live batch, one row per key."""
         labels = self.labels()
         if not labels:
             raise FileNotFoundError(f"no batch applied under {self.root}")
-        totals = self._read(TOTALS, labels)
+        partials = self._read(PARTIALS, labels)
         aggs: list[Column] = [F.sum(c).alias(c) for c in self.counts + self.sums]
         aggs += [F.sum(c).cast("double").alias(c) for c in self.money]
         aggs += [F.min(c).alias(c) for c in self.mins]
@@ -143,15 +146,8 @@ class IncrementalSummary:
             F.theta_sketch_estimate(F.theta_union_agg(out, self.lg)).alias(out)
             for out in self.sketched
         ]
-        merged = totals.groupBy(*self.keys).agg(*aggs)
-        counts = [
-            self._read(name, labels)
-            .groupBy(*self.keys)
-            .agg(F.count_distinct("member").alias(name))
-            for name in self.distinct
-        ]
-        # Staged keys are never NULL, so plain equality joins every group.
-        return reduce(lambda acc, c: acc.join(c, self.keys, "left"), counts, merged)
+        aggs += [F.count_distinct(src).alias(out) for out, src in self.distinct.items()]
+        return partials.groupBy(*self.keys).agg(*aggs)
 
 
 def fold_stream(
