@@ -9,6 +9,8 @@ a fresh folder under the session's shared checkpoint directory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,14 @@ class FeedRun:
         source_dir: str,
         root: str | None = None,
         max_files_per_trigger: int | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or new_run_folder(spark, "feed")
         self.max_files_per_trigger = max_files_per_trigger
+        self.buckets = buckets
+        self._dimensions: tuple[DataFrame, DataFrame] | None = None
         self.warehouse = Warehouse(spark, source_dir, f"{self.root}/tables")
 
     def feed_stream(self) -> DataFrame:
@@ -54,11 +59,33 @@ class FeedRun:
         return feed.without_repeated_deliveries(stream)
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
-        """Staged customers and products, published once for every batch."""
-        for name in ("stg_customers", "stg_products"):
-            if not self.warehouse.store.exists(name):
-                self.warehouse.publish(name)
-        return self.warehouse.table("stg_customers"), self.warehouse.table("stg_products")
+        """Staged customers and products, bucketed on their keys, built once.
+
+        Every micro-batch joins them.  Written bucketed and sorted on the
+        join key, a join shuffles only the micro-batch into the buckets and
+        reads the dimension in place, instead of shuffling the whole
+        dimension again for every batch.  Small dimensions are still
+        broadcast when their size allows.
+        """
+        if self._dimensions is None:
+            self._dimensions = (
+                self._bucketed("stg_customers", "customer_id"),
+                self._bucketed("stg_products", "product_id"),
+            )
+        return self._dimensions
+
+    def _bucketed(self, name: str, key: str) -> DataFrame:
+        table = f"{name}_{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/dimensions/{table}"
+        buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (
+            self.warehouse.build(name)
+            .write.bucketBy(buckets, key)
+            .sortBy(key)
+            .option("path", path)
+            .saveAsTable(table)
+        )
+        return self.spark.table(table)
 
     def enrich(self, batch: DataFrame) -> DataFrame:
         customers, products = self.dimensions()

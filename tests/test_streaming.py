@@ -200,3 +200,34 @@ def test_update_daily_sales_backfill_then_batch(spark, sf0001, tmp_path):
     again = summaries.update_daily_sales(state, enriched.where("order_id % 3 <> 0"), "b")
     want = duck(sf0001).sql(marts.DAILY_SALES_SQL).df()
     assert difference(again.toPandas(), want) is None
+
+
+def test_dimensions_are_not_shuffled_per_batch(spark, sf0001, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        run = FeedRun(spark, sf0001, root=str(tmp_path / "run"), buckets=4)
+        batch = spark.read.parquet(f"{sf0001}/order_feed.parquet")
+        enriched = run.enrich(batch)
+        enriched.write.format("noop").mode("overwrite").save()
+        lines = enriched._jdf.queryExecution().executedPlan().toString().splitlines()
+        dim_scans = [i for i, ln in enumerate(lines) if "FileScan parquet" in ln and "Bucketed: true" in ln]
+        assert len(dim_scans) == 2
+        def depth(line):
+            return len(line) - len(line.lstrip(" :+-"))
+
+        for i in dim_scans:
+            # Walk up the dimension scan's ancestors to its join: no exchange.
+            level, j = depth(lines[i]), i - 1
+            while True:
+                if depth(lines[j]) < level:
+                    level = depth(lines[j])
+                    if "SortMergeJoin" in lines[j]:
+                        break
+                    assert "Exchange" not in lines[j], lines[j]
+                j -= 1
+        want = duck(sf0001).sql(feed_jobs.ORDERS_ENRICHED_STREAM_SQL).df()
+        assert difference(enriched.select(*feed.ENRICHED_STREAM_COLUMNS).toPandas(), want) is None
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
