@@ -9,7 +9,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ordermart.functions import month_diff, round_money
 from ordermart.operators import latest_by_key

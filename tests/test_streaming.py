@@ -1,6 +1,5 @@
 """The feed jobs: any split into batches, restarts and replays agree."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
