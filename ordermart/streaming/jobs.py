@@ -33,6 +33,10 @@ from ordermart.streaming import feed, summaries
 from ordermart.streaming.state import IncrementalSummary, fold_stream
 
 
+# Target rows per bucket of the feed's dimension tables.
+ROWS_PER_BUCKET = 1_000_000
+
+
 class FeedRun:
     """One run of the feed jobs over a source folder, in its own folder."""
 
@@ -74,13 +78,25 @@ class FeedRun:
             )
         return self._dimensions
 
+    def bucket_count(self, dim: DataFrame) -> int:
+        """Buckets for a dimension: about ROWS_PER_BUCKET rows each.
+
+        At most `spark.sql.shuffle.partitions`, so a micro-batch is never
+        split finer than the session's shuffles; one bucket for a small
+        dimension, which the join then broadcasts or reads as one task.
+        """
+        if self.buckets:
+            return self.buckets
+        ceiling = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = dim.count()
+        return max(1, min(ceiling, -(-rows // ROWS_PER_BUCKET)))
+
     def _bucketed(self, name: str, key: str) -> DataFrame:
         table = f"{name}_{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/dimensions/{table}"
-        buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dim = self.warehouse.build(name)
         (
-            self.warehouse.build(name)
-            .write.bucketBy(buckets, key)
+            dim.write.bucketBy(self.bucket_count(dim), key)
             .sortBy(key)
             .option("path", path)
             .saveAsTable(table)
