@@ -199,6 +199,14 @@ def customer_lifetime_value_deduplicated_job(spark, source_dir):
     )
 
 
+def repeat_customer_impact_job(spark, source_dir):
+    """Revenue that repeated customer registrations add to the marts."""
+    w = Warehouse(spark, source_dir, new_run_folder(spark, "plan"))
+    return reports.repeat_customer_impact(
+        w.build("stg_orders"), w.build("stg_customers"), w.build("stg_products")
+    )
+
+
 def segment_status_matrix_job(spark, source_dir):
     return reports.segment_status_matrix(_plan(spark, source_dir, "customer_lifetime_value"))
 

@@ -22,7 +22,7 @@ from ordermart.functions.measures import (
     tenure_months,
     value_segment,
 )
-from ordermart.functions.money import money_sum
+from ordermart.functions.money import MONEY_DECIMAL, money_sum
 from ordermart.plans.enrich import ENRICHED_CTES, orders_enriched, orders_enriched_cte
 from ordermart.plans.marts import (
     CUSTOMER_BASE_CTE,
@@ -235,6 +235,36 @@ def customer_lifetime_value_deduplicated(
     return customer_lifetime_value(customer_monthly_metrics(enriched))
 
 
+def repeat_customer_impact(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """How much each customer id staged more than once inflates the marts.
+
+    One row per repeated customer id with orders: its staged rows, lifetime
+    orders and revenue as `customer_lifetime_value` counts them (each order
+    once per staged row) and as counted with one row per id, and the
+    difference.  Both lifetime tables come from the same staged inputs.
+    """
+    repeats = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("staged_rows")).where(
+        F.col("staged_rows") > 1
+    )
+    counted = customer_lifetime_value(customer_monthly_metrics(orders_enriched(orders, customers, products)))
+    once = customer_lifetime_value_deduplicated(orders, customers, products)
+    return (
+        repeats.join(counted.select("customer_id", "lifetime_orders", "total_revenue"), "customer_id")
+        .join(
+            once.select(
+                "customer_id",
+                F.col("lifetime_orders").alias("deduplicated_orders"),
+                F.col("total_revenue").alias("deduplicated_revenue"),
+            ),
+            "customer_id",
+        )
+        .withColumn(
+            "inflated_revenue",
+            (F.col("total_revenue").cast(MONEY_DECIMAL) - F.col("deduplicated_revenue").cast(MONEY_DECIMAL)).cast("double"),
+        )
+    )
+
+
 # Reference SQL.
 
 SEGMENT_STATUS_MATRIX_SQL = with_ctes(
@@ -354,3 +384,19 @@ CUSTOMER_LIFETIME_VALUE_DEDUPLICATED_SQL = with_ctes(
     ],
     "SELECT * FROM customer_lifetime_value",
 )
+
+REPEAT_CUSTOMER_IMPACT_SQL = with_ctes(
+    LIFETIME_CTES
+    + [
+        """repeats AS (
+  SELECT customer_id, count(*) AS staged_rows FROM stg_customers
+  GROUP BY customer_id HAVING count(*) > 1)""",
+        "dedup AS (" + CUSTOMER_LIFETIME_VALUE_DEDUPLICATED_SQL + ")",
+    ],
+    """SELECT r.customer_id, r.staged_rows, c.lifetime_orders, c.total_revenue,
+       d.lifetime_orders AS deduplicated_orders, d.total_revenue AS deduplicated_revenue,
+       CAST(CAST(c.total_revenue AS DECIMAL(18,2)) - CAST(d.total_revenue AS DECIMAL(18,2)) AS DOUBLE)
+         AS inflated_revenue
+FROM repeats r JOIN customer_lifetime_value c ON r.customer_id = c.customer_id
+JOIN dedup d ON r.customer_id = d.customer_id""",
+)

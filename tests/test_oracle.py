@@ -67,6 +67,7 @@ CASES = {
         feed_jobs.daily_sales_incremental_compacted_job,
         feed_jobs.DAILY_SALES_INCREMENTAL_SQL,
     ),
+    "repeat_customer_impact": (jobs.repeat_customer_impact_job, reports.REPEAT_CUSTOMER_IMPACT_SQL),
     "feed_quality_report": (feed_jobs.feed_quality_report_job, feed_jobs.FEED_QUALITY_REPORT_SQL),
     "customer_lifetime_value_deduplicated": (
         jobs.customer_lifetime_value_deduplicated_job,
