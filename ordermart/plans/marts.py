@@ -172,7 +172,7 @@ def daily_sales_engine_merge(daily: DataFrame) -> DataFrame:
 def customer_base(monthly: DataFrame) -> DataFrame:
     """Monthly metrics rolled up per customer.
 
-    Some measures are not what their names suggest, as in the project:
+    Some measures are not what their names suggest, by design:
     avg_order_value is the unweighted mean of monthly means; purchase dates
     are month starts; total_unique_* count an item again in every month.
     """
