@@ -49,22 +49,27 @@ def read_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_regions_job(spark, source_dir):
+    """Staged regions (non-empty ids, missing names as ''), written sorted by region_id."""
     return warehouse(spark, source_dir).publish("stg_regions")
 
 
 def stg_customers_job(spark, source_dir):
+    """Staged customers with defaults and full name, repeats kept, written sorted by customer_id."""
     return warehouse(spark, source_dir).publish("stg_customers")
 
 
 def stg_products_job(spark, source_dir):
+    """Staged product catalogue, one cleaned row per id, written sorted by product_id."""
     return warehouse(spark, source_dir).publish("stg_products")
 
 
 def stg_orders_job(spark, source_dir):
+    """Staged orders: keys required, amounts repaired, re-sent rows collapsed; written sorted."""
     return warehouse(spark, source_dir).publish("stg_orders")
 
 
 def latest_customer_rows_job(spark, source_dir):
+    """One staged row per customer id, for callers that do not want repeated customers."""
     return staging.latest_customer_rows(_plan(spark, source_dir, "stg_customers"))
 
 
@@ -72,42 +77,52 @@ def latest_customer_rows_job(spark, source_dir):
 
 
 def require_keys_job(spark, source_dir):
+    """Raw order rows whose order, customer and product ids and date are all present."""
     return columns.orders_with_keys(_raw(spark, source_dir, "raw_orders"))
 
 
 def fill_defaults_job(spark, source_dir):
+    """Every raw customer row with missing attributes replaced by the defaults."""
     return columns.customers_with_defaults(_raw(spark, source_dir, "raw_customers"))
 
 
 def clamp_min_job(spark, source_dir):
+    """Every raw order row with quantity and amount raised to their floors, unrounded."""
     return columns.repaired_amounts(_raw(spark, source_dir, "raw_orders"))
 
 
 def latest_by_key_job(spark, source_dir):
+    """One raw row per order key, the greatest in (product_id, quantity, amount)."""
     return columns.latest_raw_orders(_raw(spark, source_dir, "raw_orders"))
 
 
 def round_money_job(spark, source_dir):
+    """Each present raw amount rounded to cents, halves to even on the binary value."""
     return columns.rounded_amounts(_raw(spark, source_dir, "raw_orders"))
 
 
 def cents_to_dollars_job(spark, source_dir):
+    """Each present raw amount read as cents and converted to dollars."""
     return columns.dollars_from_cents(_raw(spark, source_dir, "raw_orders"))
 
 
 def unit_price_job(spark, source_dir):
+    """Each raw row's unit price from its repaired, rounded amount and repaired quantity."""
     return columns.unit_prices(_raw(spark, source_dir, "raw_orders"))
 
 
 def date_parts_job(spark, source_dir):
+    """Calendar parts of every distinct raw order date, stray dates included."""
     return columns.order_date_parts(_raw(spark, source_dir, "raw_orders"))
 
 
 def calculate_profit_job(spark, source_dir):
+    """Flat-margin profit of every staged order."""
     return columns.order_profit(_plan(spark, source_dir, "stg_orders"))
 
 
 def month_diff_job(spark, source_dir):
+    """Month boundaries from each staged order date to the latest one."""
     return columns.months_to_latest(_plan(spark, source_dir, "stg_orders"))
 
 
@@ -115,15 +130,18 @@ def month_diff_job(spark, source_dir):
 
 
 def orders_enriched_job(spark, source_dir):
+    """Staged orders with customer and product attributes and profit, written sorted."""
     return warehouse(spark, source_dir).publish("orders_enriched")
 
 
 def join_customers_job(spark, source_dir):
+    """Staged orders with their customer's attributes; unknown customers give ''."""
     w = Warehouse(spark, source_dir, new_run_folder(spark, "plan"))
     return enrich.join_customers(w.build("stg_orders"), w.build("stg_customers"))
 
 
 def join_products_job(spark, source_dir):
+    """Staged orders with their product's attributes; unknown products give ''."""
     w = Warehouse(spark, source_dir, new_run_folder(spark, "plan"))
     return enrich.join_products(w.build("stg_orders"), w.build("stg_products"))
 
@@ -142,18 +160,22 @@ def sorted_table_roundtrip_job(spark, source_dir):
 
 
 def customer_monthly_metrics_job(spark, source_dir):
+    """Per month and customer: orders, quantity, money, distinct items; written sorted."""
     return warehouse(spark, source_dir).publish("customer_monthly_metrics")
 
 
 def daily_sales_job(spark, source_dir):
+    """Per day, product and state: orders, quantity, money and distinct buyers; written sorted."""
     return warehouse(spark, source_dir).publish("daily_sales")
 
 
 def daily_sales_collapsed_job(spark, source_dir):
+    """Daily sales folded over states on day and product, additive columns only."""
     return marts.daily_sales_collapsed(_plan(spark, source_dir, "daily_sales"))
 
 
 def daily_sales_engine_merge_job(spark, source_dir):
+    """Daily sales as a summing merge on day and product would leave them."""
     return marts.daily_sales_engine_merge(_plan(spark, source_dir, "daily_sales"))
 
 
@@ -163,15 +185,18 @@ def customer_lifetime_value_job(spark, source_dir):
 
 
 def monthly_sales_summary_job(spark, source_dir):
+    """Monthly totals, margin, revenue per customer and growth, newest first."""
     stored = warehouse(spark, source_dir).publish("monthly_sales_summary")
     return stored.orderBy(F.col("year_month").desc())
 
 
 def distinct_counts_job(spark, source_dir):
+    """Exact distinct products, categories and buyers per month."""
     return reports.distinct_counts(_plan(spark, source_dir, "orders_enriched"))
 
 
 def revenue_reconciliation_job(spark, source_dir):
+    """Order rows and revenue per layer, to show the layers agree."""
     w = warehouse(spark, source_dir)
     w.refresh(["orders_enriched", "customer_monthly_metrics"])
     layers = {
@@ -208,50 +233,62 @@ def repeat_customer_impact_job(spark, source_dir):
 
 
 def segment_status_matrix_job(spark, source_dir):
+    """Customers and revenue per value segment and churn status."""
     return reports.segment_status_matrix(_plan(spark, source_dir, "customer_lifetime_value"))
 
 
 def at_risk_valuable_customers_job(spark, source_dir):
+    """VIP and High Value customers who are At Risk or Churned: the win-back list."""
     return reports.at_risk_valuable_customers(_plan(spark, source_dir, "customer_lifetime_value"))
 
 
 def state_monthly_revenue_job(spark, source_dir):
+    """Monthly orders, revenue and buyers per customer state."""
     return reports.state_monthly_revenue(_plan(spark, source_dir, "orders_enriched"))
 
 
 def category_monthly_revenue_job(spark, source_dir):
+    """Monthly orders, quantity, revenue and profit per product category."""
     return reports.category_monthly_revenue(_plan(spark, source_dir, "orders_enriched"))
 
 
 def customer_segment_job(spark, source_dir):
+    """Value segment of each buying customer."""
     return reports.customer_segment(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
 def customer_tenure_job(spark, source_dir):
+    """Inclusive month span between each customer's first and last purchase."""
     return reports.customer_tenure(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
 def customer_recency_job(spark, source_dir):
+    """Months from each customer's last purchase to the latest month in the data."""
     return reports.customer_recency(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
 def churn_status_job(spark, source_dir):
+    """Active, At Risk or Churned for each buying customer."""
     return reports.churn_status_report(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
 def profit_margin_job(spark, source_dir):
+    """Monthly profit margin percent."""
     return reports.profit_margin(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
 def revenue_per_customer_job(spark, source_dir):
+    """Monthly revenue per buying customer."""
     return reports.revenue_per_customer_report(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
 def revenue_growth_job(spark, source_dir):
+    """Month-over-month revenue growth against the previous month with orders."""
     return reports.revenue_growth(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
 def customer_growth_job(spark, source_dir):
+    """Month-over-month growth in buying customers against the previous month with orders."""
     return reports.customer_growth(_plan(spark, source_dir, "customer_monthly_metrics"))
 
 
@@ -259,14 +296,17 @@ def customer_growth_job(spark, source_dir):
 
 
 def daily_unique_buyers_approx_job(spark, source_dir):
+    """Estimated distinct buyers per day, product and state."""
     return approx.daily_unique_buyers_approx(_plan(spark, source_dir, "orders_enriched"))
 
 
 def monthly_unique_customers_approx_job(spark, source_dir):
+    """Estimated buying customers per month."""
     return approx.monthly_unique_customers_approx(_plan(spark, source_dir, "orders_enriched"))
 
 
 def customer_monthly_metrics_approx_job(spark, source_dir):
+    """Monthly customer metrics with estimated distinct products and categories."""
     return approx.customer_monthly_metrics_approx(_plan(spark, source_dir, "orders_enriched"))
 
 
@@ -274,31 +314,38 @@ def customer_monthly_metrics_approx_job(spark, source_dir):
 
 
 def check_not_null_job(spark, source_dir):
+    """NULL count of each checked raw order column."""
     return quality.raw_not_null_counts(_raw(spark, source_dir, "raw_orders"))
 
 
 def check_unique_job(spark, source_dir):
+    """Staged order ids held by more than one row."""
     return quality.repeated_order_ids(_plan(spark, source_dir, "stg_orders"))
 
 
 def check_unique_customers_job(spark, source_dir):
+    """Staged customer ids held by more than one row."""
     return quality.repeated_customer_ids(_plan(spark, source_dir, "stg_customers"))
 
 
 def check_accepted_values_job(spark, source_dir):
+    """Staged customer states outside the accepted list."""
     return quality.unaccepted_states(_plan(spark, source_dir, "stg_customers"))
 
 
 def check_relationships_job(spark, source_dir):
+    """Staged orders whose customer or product has no staged row."""
     w = Warehouse(spark, source_dir, new_run_folder(spark, "plan"))
     return quality.orphan_orders(w.build("stg_orders"), w.build("stg_customers"), w.build("stg_products"))
 
 
 def check_positive_values_job(spark, source_dir):
+    """Staged order quantities, amounts and unit prices at or below zero."""
     return quality.non_positive_order_values(_plan(spark, source_dir, "stg_orders"))
 
 
 def check_valid_email_job(spark, source_dir):
+    """Staged customer emails that fail the pattern."""
     return quality.invalid_emails(_plan(spark, source_dir, "stg_customers"))
 
 
