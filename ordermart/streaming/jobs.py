@@ -38,7 +38,13 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 class FeedRun:
-    """One run of the feed jobs over a source folder, in its own folder."""
+    """One run of the feed jobs over a source folder, in its own folder.
+
+    `max_files_per_trigger` bounds a micro-batch, `buckets` fixes the bucket
+    count of the dimension copies (sized from their rows otherwise), and
+    `delivery_window` is how long after a delivery its exact copy may still
+    arrive; the dedupe state is kept that long.
+    """
 
     def __init__(
         self,
@@ -47,12 +53,14 @@ class FeedRun:
         root: str | None = None,
         max_files_per_trigger: int | None = None,
         buckets: int | None = None,
+        delivery_window: str = feed.DELIVERY_WINDOW,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or new_run_folder(spark, "feed")
         self.max_files_per_trigger = max_files_per_trigger
         self.buckets = buckets
+        self.delivery_window = delivery_window
         self._dimensions: tuple[DataFrame, DataFrame] | None = None
         self.warehouse = Warehouse(spark, source_dir, f"{self.root}/tables")
 
@@ -60,7 +68,7 @@ class FeedRun:
         stream = feed.read_feed_stream(
             self.spark, source_path(self.source_dir, "order_feed"), self.max_files_per_trigger
         )
-        return feed.without_repeated_deliveries(stream)
+        return feed.without_repeated_deliveries(stream, self.delivery_window)
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """Staged customers and products, bucketed on their keys, built once.
