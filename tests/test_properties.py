@@ -74,3 +74,36 @@ def test_latest_by_key_matches_brute_force(spark, rows):
         if k not in best or key > best[k][0]:
             best[k] = (key, (k, a, b, "nan" if c is not None and math.isnan(c) else c))
     assert got == sorted(v[1] for v in best.values())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    parts=st.integers(min_value=1, max_value=5),
+    salt=st.integers(min_value=0, max_value=10**6),
+    replay=st.booleans(),
+)
+def test_any_split_folds_to_the_batch_summary(spark, sf0001, tmp_path_factory, parts, salt, replay):
+    from pyspark.sql import functions as F
+
+    from ordermart.plans import marts
+    from ordermart.plans.refresh import Warehouse
+    from ordermart.streaming import summaries
+    from tests.frames import difference
+
+    root = str(tmp_path_factory.mktemp("fold"))
+    enriched = Warehouse(spark, sf0001, f"{root}/t").build("orders_enriched")
+    daily = summaries.daily_sales_state(spark, f"{root}/daily")
+    monthly = summaries.monthly_metrics_state(spark, f"{root}/monthly")
+    part = F.pmod(F.xxhash64("order_id", "customer_id", F.lit(salt)), F.lit(parts))
+    for i in range(parts):
+        rows = enriched.where(part == i)
+        summaries.fold_daily_sales(daily, rows, f"p{i}")
+        summaries.fold_monthly_metrics(monthly, rows, f"p{i}")
+    if replay:
+        rows = enriched.where(part == 0)
+        summaries.fold_daily_sales(daily, rows, "p0")
+        summaries.fold_monthly_metrics(monthly, rows, "p0")
+    got = summaries.daily_sales_summary(daily).toPandas()
+    assert difference(got, marts.daily_sales(enriched).toPandas()) is None
+    got = summaries.monthly_metrics_summary(monthly).toPandas()
+    assert difference(got, marts.customer_monthly_metrics(enriched).toPandas()) is None
