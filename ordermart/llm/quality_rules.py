@@ -151,4 +151,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with all their columns."""
     rows = docs.select(F.col("text").alias("text"), F.struct(*docs.columns).alias("_row"))
-    return judged(rows).where("_kept").select("_row.*")
+    # The row number is always 0 or more. It keeps the optimizer from moving the
+    # filter below the measures, where it would compute each of them many times.
+    verdict = F.col("_kept") & (F.monotonically_increasing_id() >= 0)
+    return judged(rows).select("_row", verdict.alias("_kept")).where("_kept").select("_row.*")
