@@ -13,12 +13,16 @@ result. Only doc_id and text of the input are read.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +36,15 @@ QUERY_TERMS, NEIGHBOURS = 24, 16
 K1, B = 1.2, 0.75
 
 
+#: How the tokenizer splits a text before it merges bytes, and its one special token.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 class WordwiseTokenizer:
-    """Token ids of whole texts by a byte-level BPE file of the tokenizers library.
+    """Token ids of whole texts by a byte-level BPE vocabulary, given as a rank file.
 
-    Such a tokenizer never joins a character other than white space with a
+    Such a vocabulary never joins a character other than white space with a
     space behind it. So a text is cut there, and each distinct part is encoded
     only once.
     """
@@ -44,9 +53,9 @@ class WordwiseTokenizer:
     _cut = re.compile(r"(?<=\S) ")
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.known: dict[str, bytes] = {}
 
     def parts(self, text: str) -> list[str]:
@@ -61,12 +70,19 @@ class WordwiseTokenizer:
             tails.append(tail)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*tails) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([f" {x}" for x in new] + heads, add_special_tokens=False)
-        ids = [np.array(e.ids, "<u4").tobytes() for e in encoded]
-        self.known.update(zip(new, ids))
+        for part in set().union(*tails) - self.known.keys():
+            self.known[part] = self._ids(f" {part}")
         look = self.known.__getitem__
-        return [np.frombuffer(h + b"".join(map(look, t)), "<u4") for h, t in zip(ids[len(new) :], tails)]
+        return [np.frombuffer(self._ids(h) + b"".join(map(look, t)), "<u4") for h, t in zip(heads, tails)]
+
+    def _ids(self, part: str) -> bytes:
+        return array("I", self.encoding.encode(part, allowed_special="all")).tobytes()
+
+
+@cache
+def wordwise_tokenizer(path: str) -> WordwiseTokenizer:
+    """One tokenizer for all tasks of a Python process, so that they share what it remembers."""
+    return WordwiseTokenizer(path)
 
 
 class Bm25Index:
@@ -149,8 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordwiseTokenizer(tokenizer)
+        words = wordwise_tokenizer(tokenizer)
         ids: list[pa.Array] = []
         documents: list[np.ndarray] = []
         begin, held = TaskContext.get().partitionId() << 40, 0
@@ -187,8 +202,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
 
 
 def default_tokenizer() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The byte-level BPE ranks in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def document_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
