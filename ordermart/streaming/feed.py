@@ -2,27 +2,29 @@
 
 The feed repeats the raw order columns with `order_date` as a timestamp,
 plus `arrived_at` (delivery time) and `batch_id` (the 15-minute delivery
-window).  Some rows are delivered twice as exact copies; some orders arrive
-weeks late.  Lateness is measured on the order time, while duplicate
-deliveries are removed with Structured Streaming's state store keyed on the
-whole row and bounded by a watermark on `arrived_at`, so state does not grow
-with history and no late order is ever dropped.
+window).  Some rows are delivered twice as exact copies; some orders, and
+some whole files, arrive weeks late.  Each micro-batch is landed first: its
+distinct rows that are not yet in the landed table, which is partitioned by
+day of delivery, are appended to it.  No time limit applies, so files may be
+delivered in any order.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ordermart import schemas
 from ordermart.functions.calendar import date_part_columns
 from ordermart.plans import enrich
 from ordermart.plans.staging import latest_repaired_orders, load_time
-from ordermart.sources.tables import hadoop_path
+from ordermart.sources.tables import hadoop_path, path_exists
 
-# How long after its first delivery a copy of a feed row may still arrive.
-DELIVERY_WINDOW = "1 day"
 MICROS_PER_DAY = 86_400_000_000
 
 ENRICHED_STREAM_COLUMNS = [
@@ -63,36 +65,58 @@ def read_feed_stream(
     return reader.parquet(stream_path(spark, path))
 
 
-def without_repeated_deliveries(feed: DataFrame, window: str = DELIVERY_WINDOW) -> DataFrame:
-    """Drop rows identical in every column to one already delivered.
+def read_landed(spark: SparkSession, target: str, batch: int | None = None) -> DataFrame:
+    """The landed feed rows, of one micro-batch or of all; empty before the first."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schemas.ORDER_FEED)
+    rows = _landed(spark, target)
+    if batch is not None:
+        rows = rows.where(F.col("landed_batch") == batch)
+    return rows.select(*schemas.ORDER_FEED.names)
+
+
+def _landed(spark: SparkSession, target: str) -> DataFrame:
+    schema = StructType([*schemas.ORDER_FEED, StructField("landed_batch", LongType()), StructField("arrival_day", DateType())])
+    return spark.read.schema(schema).parquet(target)
+
 
-    Copies share `arrived_at`, so state for a row is kept only while the
-    delivery-time watermark is within `window` of it.
+def land_batch(rows: DataFrame, batch: int, target: str) -> DataFrame:
+    """Append the rows of a micro-batch that were never delivered before; return them.
+
+    Rows count as the same when every column agrees, NULLs included.  Only the
+    landed rows of the same delivery days are compared.  A batch that runs
+    again replaces what it wrote itself.
     """
-    return feed.withWatermark("arrived_at", window).dropDuplicatesWithinWatermark()
+    spark = rows.sparkSession
+    fresh = rows.select(*schemas.ORDER_FEED.names).distinct().withColumn("arrival_day", utc_day("arrived_at"))
+    if path_exists(spark, target):
+        days = [r.arrival_day for r in fresh.select("arrival_day").distinct().collect()]
+        same_days = F.col("arrival_day").isin([d for d in days if d]) | F.col("arrival_day").isNull()
+        earlier = _landed(spark, target).where((F.col("landed_batch") != batch) & same_days)
+        same = reduce(and_, (fresh[c].eqNullSafe(earlier[c]) for c in schemas.ORDER_FEED.names))
+        fresh = fresh.join(earlier, same, "left_anti")
+    fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{target}/landed_batch={batch}")
+    return read_landed(spark, target, batch)
 
 
 def land_order_feed(
     feed: DataFrame,
     target: str,
     checkpoint: str,
-    window: str = DELIVERY_WINDOW,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append distinct feed rows to the landed Parquet table at `target`.
 
-    The file sink commits each micro-batch in its metadata log and the
-    checkpoint records the offsets consumed, so a stop at any point neither
-    loses nor repeats a row after restart.
+    The checkpoint records the files consumed and a repeated batch replaces
+    its own rows, so a stop at any point neither loses nor repeats a row.
     """
-    writer = (
-        without_repeated_deliveries(feed, window)
-        .writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def land(rows: DataFrame, batch: int) -> None:
+        land_batch(rows, batch, target)
+
+    writer = feed.writeStream.foreachBatch(land)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
     )

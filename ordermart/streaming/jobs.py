@@ -40,10 +40,8 @@ ROWS_PER_BUCKET = 1_000_000
 class FeedRun:
     """One run of the feed jobs over a source folder, in its own folder.
 
-    `max_files_per_trigger` bounds a micro-batch, `buckets` fixes the bucket
-    count of the dimension copies (sized from their rows otherwise), and
-    `delivery_window` is how long after a delivery its exact copy may still
-    arrive; the dedupe state is kept that long.
+    `max_files_per_trigger` bounds a micro-batch, and `buckets` fixes the
+    bucket count of the dimension copies (sized from their rows otherwise).
     """
 
     def __init__(
@@ -53,22 +51,19 @@ class FeedRun:
         root: str | None = None,
         max_files_per_trigger: int | None = None,
         buckets: int | None = None,
-        delivery_window: str = feed.DELIVERY_WINDOW,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root or new_run_folder(spark, "feed")
         self.max_files_per_trigger = max_files_per_trigger
         self.buckets = buckets
-        self.delivery_window = delivery_window
         self._dimensions: tuple[DataFrame, DataFrame] | None = None
         self.warehouse = Warehouse(spark, source_dir, f"{self.root}/tables")
 
     def feed_stream(self) -> DataFrame:
-        stream = feed.read_feed_stream(
+        return feed.read_feed_stream(
             self.spark, source_path(self.source_dir, "order_feed"), self.max_files_per_trigger
         )
-        return feed.without_repeated_deliveries(stream, self.delivery_window)
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """Staged customers and products, bucketed on their keys, built once.
@@ -116,15 +111,20 @@ class FeedRun:
         return feed.enrich_feed_orders(batch, customers, products)
 
     def run(self, summary: IncrementalSummary, fold, name: str) -> None:
-        """Fold the whole feed into `summary` through a checkpointed stream."""
+        """Fold the whole feed into `summary` through a checkpointed stream.
+
+        Without any delivery the summary gets one batch without rows.
+        """
         self.dimensions()
         query = fold_stream(
             self.feed_stream(),
             lambda rows, label: fold(summary, rows, label),
             f"{self.root}/checkpoints/{name}",
-            self.enrich,
+            lambda rows, batch: self.enrich(feed.land_batch(rows, batch, f"{self.root}/landed/{name}")),
         )
         query.awaitTermination()
+        if not summary.labels():
+            fold(summary, self.enrich(self.spark.createDataFrame([], schemas.ORDER_FEED)), "empty")
 
     def backfill(self, fold, summary: IncrementalSummary) -> None:
         """Fold the raw orders in as the summary's base batch."""
@@ -167,7 +167,7 @@ def order_feed_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
     target = f"{run.root}/landed_orders"
     stream = feed.read_feed_stream(spark, source_path(source_dir, "order_feed"))
     feed.land_order_feed(stream, target, f"{run.root}/checkpoints/landing").awaitTermination()
-    return spark.read.parquet(target)
+    return feed.read_landed(spark, target)
 
 
 def orders_enriched_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +177,8 @@ def orders_enriched_stream_job(spark: SparkSession, source_dir: str) -> DataFram
     run.dimensions()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        enriched = run.enrich(batch).select(*feed.ENRICHED_STREAM_COLUMNS)
+        landed = feed.land_batch(batch, batch_id, f"{run.root}/landed/enriched")
+        enriched = run.enrich(landed).select(*feed.ENRICHED_STREAM_COLUMNS)
         enriched.write.mode("overwrite").parquet(f"{target}/batch={batch_id:012d}")
 
     query = (

@@ -160,16 +160,16 @@ def fold_stream(
 ):
     """Start a stream that folds each micro-batch with `fold(rows, label)`.
 
-    `prepare` turns a micro-batch into summary rows (staging and
-    enrichment); the micro-batch id labels the batch, so a batch replayed
+    `prepare(batch, batch_id)` turns a micro-batch into summary rows
+    (landing, staging and enrichment); the micro-batch id labels the batch, so a batch replayed
     after a restart replaces its own partials.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch) if prepare else batch
+        prepared = prepare(batch, batch_id) if prepare else batch
         prepared = prepared.persist()
         try:
-            # Micro-batches that only advance the watermark carry no rows.
+            # A batch that only repeats earlier deliveries carries no rows.
             if not prepared.isEmpty():
                 fold(prepared, f"stream-{batch_id:012d}")
         finally:

@@ -99,12 +99,36 @@ def test_landing_survives_restart(spark, sf0001, tmp_path, bounds):
         if i % 2 == 1:
             stream = feed.read_feed_stream(spark, f"{src}/order_feed.parquet")
             feed.land_order_feed(stream, target, ckpt).awaitTermination()
-    landed = spark.read.parquet(target)
+    landed = feed.read_landed(spark, target)
     want = spark.read.parquet(f"{sf0001}/order_feed.parquet").distinct()
     assert landed.count() == want.count()
     assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
 
 
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_files_delivered_in_any_order_land_whole(spark, sf0001, tmp_path, bounds, expected_daily, max_files):
+    src, root = str(tmp_path / "src"), str(tmp_path / "run")
+    _copy_raw(spark, sf0001, src)
+    target = str(tmp_path / "landed")
+    for lo, hi in reversed(bounds):
+        _deliver(spark, sf0001, src, lo, hi)
+        stream = feed.read_feed_stream(spark, f"{src}/order_feed.parquet", max_files)
+        feed.land_order_feed(stream, target, f"{root}/landing").awaitTermination()
+        got, _ = _daily(spark, src, root, max_files)
+    want = spark.read.parquet(f"{sf0001}/order_feed.parquet").distinct()
+    landed = feed.read_landed(spark, target)
+    assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
+    assert difference(got.toPandas(), expected_daily) is None
+
+
+def test_feed_without_rows_gives_an_empty_summary(spark, sf0001, tmp_path):
+    src = str(tmp_path / "src")
+    _copy_raw(spark, sf0001, src)
+    _deliver(spark, sf0001, src, 0, 0)
+    got, _ = _daily(spark, src, str(tmp_path / "run"))
+    assert got.count() == 0 and "order_count" in got.columns
+
+
 def test_late_orders_update_their_own_day(spark, sf0001, tmp_path):
     got, _ = _daily(spark, sf0001, str(tmp_path / "run"))
     first_arrival = spark.read.parquet(f"{sf0001}/order_feed.parquet").agg(F.min("arrived_at")).first()[0]
