@@ -2,7 +2,7 @@
 
 Besides each word's weight the machine learns how words act together, such as
 an insult beside the mention of a group. Words count once per text, without
-case and outer punctuation. Null and empty texts score as a text without any
+case and without any punctuation that touches them. Null and empty texts score as a text without any
 telling word; repeated rows score alike.
 """
 
@@ -15,18 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.text_classifier import distinct_per_row, held_out, score_documents, train, training_sample
-from ordermart.llm.words import word_hashes
+from ordermart.llm.words import prefix_hashes, word_hashes
 
 #: Hash buckets for words, those that enter the machine, and labelled texts learned from, at most.
 BUCKETS, TERMS, SAMPLE = 1 << 20, 256, 10_000
+#: Bytes of a word's beginning that count as a term of their own.
+BEGINNINGS = (4, 5)
 THRESHOLD = 0.3
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of each text's distinct words."""
-    plain = pc.replace_substring_regex(texts.cast(pa.large_string()), r"[.,;:!?\"()]+", " ")
+    """Hash buckets of each text's distinct words and of how they begin, which inflected forms share."""
+    plain = pc.replace_substring_regex(texts.cast(pa.large_string()), r"[!-/:-@\[-`{-~]+", " ")
     words, bounds = word_hashes(plain)
-    return distinct_per_row(words % np.uint64(BUCKETS), bounds, BUCKETS)
+    terms = np.stack([words, *(prefix_hashes(plain, n) for n in BEGINNINGS)], 1).ravel()
+    return distinct_per_row(terms % np.uint64(BUCKETS), bounds * (1 + len(BEGINNINGS)), BUCKETS)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:

@@ -76,6 +76,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), bounds
 
 
+def prefix_hashes(texts: pa.Array, n: int) -> np.ndarray:
+    """Hash of the first n bytes of each word, in the order of `word_hashes`."""
+    data, offsets = text_bytes(texts)
+    begin, end = word_spans(data, offsets)
+    up, out = _powers(_BASE, n), np.zeros(len(begin), np.uint64)
+    for k in range(n):
+        out += np.where(begin + k < end, _BYTE[data[np.minimum(begin + k, end - 1)]] * up[k], np.uint64(0))
+    return mix(out + np.uint64(n))
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of the n words from each position on; the last n - 1 positions have none."""
     if len(words) < n:
