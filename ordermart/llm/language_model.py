@@ -3,9 +3,9 @@
 Spark counts all words and word pairs of the training texts. A count is kept
 as its power of two: an n-gram of level q is put into the filter q times, once
 for each level up to its own, and read back by asking for level 1, 2, ... until
-one is missing. The filter is broadcast; its size is bounded by `FILTER_BITS`,
-and where the counts outgrow it, the rarest levels stay out and the smoothing
-speaks for them.
+one is missing. The filter is broadcast and bounded by `FILTER_BITS`. Where the
+counts outgrow it, the rarest levels stay in a table instead, and the n-grams
+that the filter lacks are joined with it, so every count has its say at any size.
 
 A text's tokens are its words, A to Z in lower case, and one end. Null and
 empty texts consist of the end. Repeated rows score alike, rows without an id
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.scratch import stored
@@ -34,6 +34,8 @@ PAIR_COUNT, PAIR_WEIGHT, ADDED = 2, 0.3, 0.1
 #: Most frequent words whose exact counts are broadcast, at most; the others are joined.
 COMMON_WORDS = 1 << 20
 TEXTS_AT_ONCE = 1000
+#: Places of three levels in one number: of a pair, the word before and the word itself; a word whose level is known has none.
+PAIR, BEFORE, SINGLE, COUNT_ONLY = 1, 1 << 8, 1 << 16, 0
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -65,10 +67,11 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class FrequencyFilter:
-    """Approximate counts of n-grams by their keys; `means` holds the mean count of each level."""
+    """Levels of n-grams by their keys, from `least` on; `means` holds the mean count of each level."""
 
     bits: np.ndarray  # bytes of all parts
     means: dict[int, np.ndarray]
+    least: int
 
     @staticmethod
     def places(keys: np.ndarray, level: int, part_bits: int) -> Iterator[np.ndarray]:
@@ -79,8 +82,8 @@ class FrequencyFilter:
         for k in range(PROBES):
             yield part + ((code + np.uint64(k) * step) & np.uint64(part_bits - 1))
 
-    def counts(self, keys: np.ndarray, size: int) -> np.ndarray:
-        """Expected count of each key, 0 for those that the filter lacks."""
+    def levels(self, keys: np.ndarray, size: int) -> np.ndarray:
+        """Level of each key, 0 for those that the filter lacks."""
         keys, back = np.unique(keys, return_inverse=True)
         levels, asked = np.zeros(len(keys), int), np.arange(len(keys))
         for level in range(1, len(self.means[size])):
@@ -91,13 +94,16 @@ class FrequencyFilter:
             if not len(asked):
                 break
             levels[asked] = level
-        return self.means[size][levels][back]
+        return np.where(levels < self.least, 0, levels)[back]
+
+    def chance(self, single, before, pair, whole: float, least=np.minimum, greatest=np.maximum):
+        """Probability of a word by the mean counts of itself, the word before it and the two as a pair."""
+        share = least(pair, before) / greatest(before, 1.0)
+        return PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * (single + ADDED) / whole
 
 
 def build_filter(counts: DataFrame) -> FrequencyFilter:
     """Put the n-grams of `counts` into a filter that is built part by part in tasks."""
-    level = (F.floor(F.log2("count")) + 1).cast("int")
-    counts = counts.withColumn("level", level)
     sums = counts.groupBy("size", "level").agg(F.count("*").alias("n"), F.avg("count").alias("mean")).collect()
     entries = {q: sum(r["level"] * r["n"] for r in sums if r["level"] >= q) for q in range(1, 65)}
     least = next(q for q in entries if entries[q] * ENTRY_BITS <= FILTER_BITS)
@@ -105,8 +111,7 @@ def build_filter(counts: DataFrame) -> FrequencyFilter:
     part_bits = min(part_bits, FILTER_BITS // PARTS)
     means = {size: np.zeros(66) for size in (1, 2)}
     for r in sums:
-        if r["level"] >= least:
-            means[r["size"]][r["level"]] = r["mean"]
+        means[r["size"]][r["level"]] = r["mean"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
@@ -130,7 +135,7 @@ def build_filter(counts: DataFrame) -> FrequencyFilter:
     bits = np.zeros((PARTS, part_bits // 8), np.uint8)
     for row in built.toLocalIterator():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return FrequencyFilter(bits.ravel(), means)
+    return FrequencyFilter(bits.ravel(), means, least)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -138,17 +143,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (log10 probability by exact word counts) and score (by the
-    filter's word and pair counts).
+    levels of word and pair counts).
     """
-    counts = stored(count_ngrams(training).where((F.col("size") == 1) | (F.col("count") >= PAIR_COUNT)), "ngrams")
-    words = counts.where("size = 1").select("key", "count")
+    level = (F.floor(F.log2("count")) + 1).cast("int")
+    counted = count_ngrams(training).where((F.col("size") == 1) | (F.col("count") >= PAIR_COUNT))
+    counts = stored(counted.withColumn("level", level), "ngrams")
+    words = counts.where("size = 1")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     model = build_filter(counts)
 
-    level = F.floor(F.log2("count"))
-    sizes = {r["level"]: r["n"] for r in words.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect()}
-    common = next(q for q in range(65) if sum(n for k, n in sizes.items() if k >= q) <= COMMON_WORDS)
-    table = words.where(level >= common).toArrow()
+    sizes = {r["level"]: r["n"] for r in words.groupBy("level").agg(F.count("*").alias("n")).collect()}
+    common = next(q for q in range(1, 66) if sum(n for k, n in sizes.items() if k >= q) <= COMMON_WORDS)
+    table = words.where(F.col("level") >= common).select("key", "count").toArrow()
     keys = table.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     whole = total + ADDED * (distinct + 1)
@@ -161,43 +167,82 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 words, bounds = tokens(part.column(1))
-                single = model.counts(words, 1)
-                before = np.append(model.counts(np.array([_END]), 1), single[:-1])
-                pair = np.minimum(model.counts(pairs(words), 2), before) / np.maximum(before, 1)
-                chance = PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * (single + ADDED) / whole
+                both = pairs(words)
+                single, pair = model.levels(words, 1), model.levels(both, 2)
+                before = np.append(model.levels(np.array([_END]), 1), single[:-1])
+                chance = model.chance(model.means[1][single], model.means[1][before], model.means[2][pair], whole)
 
                 found = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
                 exact = known[found] == words if len(known) else np.zeros(len(words), bool)
-                base = np.where(exact, np.log10(((known_counts[found] if len(known) else 0) + ADDED) / whole), 0)
-                rest = np.append(0, np.cumsum(~exact))[bounds]
+                base = np.log10((np.where(exact, known_counts[found] if len(known) else 0, 0) + ADDED) / whole)
+
+                # What the filter and the common words lack is asked of the table.
+                lacks = [(level == 0) & (model.least > 1) for level in (single, before, pair)]
+                asked = [
+                    (words, lacks[0], SINGLE),
+                    (words, ~exact & ~lacks[0] & (common > 1), COUNT_ONLY),
+                    (np.append(_END, words[:-1]), lacks[1], BEFORE),
+                    (both, lacks[2], PAIR),
+                ]
+                place = np.concatenate([np.flatnonzero(wanted) for _, wanted, _ in asked])
+                order = np.argsort(place, kind="stable")
+                place = place[order]
+                key = np.concatenate([k[wanted] for k, wanted, _ in asked])[order]
+                unit = np.repeat([u for *_, u in asked], [np.count_nonzero(wanted) for _, wanted, _ in asked])[order]
+                levels = single * SINGLE + before * BEFORE + pair * PAIR
+                rest = [place, key.view(np.int64), unit, levels[place]]
                 columns = [
                     part.column(0),
                     pa.array(np.arange(row, row + part.num_rows)),
                     pa.array(np.diff(bounds)),
+                    pa.array(np.add.reduceat(exact.astype(np.int64), bounds[:-1])),
                     pa.array(np.add.reduceat(np.log10(chance), bounds[:-1])),
                     pa.array(np.add.reduceat(base, bounds[:-1])),
-                    pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(words[~exact].view(np.int64))),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(place, bounds), pa.int32()),
+                        pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(rest, asked_fields)], fields=asked_fields),
+                    ),
                 ]
                 row += part.num_rows
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    empty = [F.lit(0).cast(t).alias(n) for n, t in (("row", "long"), ("n_tokens", "long"), ("score", "double"), ("base", "double"))]
-    schema = docs.select("doc_id", *empty, F.array(F.lit(0).cast("long")).alias("rest")).schema
+    asked_type = "array<struct<place: int, key: bigint, unit: int, levels: int>>"
+    asked_fields = [pa.field("place", pa.int32()), pa.field("key", pa.int64()), pa.field("unit", pa.int32()), pa.field("levels", pa.int32())]
+    kinds = {"row": "long", "n_tokens": "long", "n_known": "long", "score": "double", "base": "double", "rest": asked_type}
+    schema = docs.select("doc_id", *(F.lit(None).cast(t).alias(n) for n, t in kinds.items())).schema
     scored = stored(docs.select("doc_id", "text").mapInArrow(score, schema), "scored")
-    rare = (
-        scored.select("row", F.explode("rest").alias("key"))
-        .join(words, "key")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10((F.col("count") + ADDED) / whole)).alias("more"))
+
+    rare = counts.where(F.col("level") < F.when(F.col("size") == 1, max(common, model.least)).otherwise(model.least))
+    asked = scored.select("row", F.inline("rest")).withColumn("size", F.when(F.col("unit") == PAIR, 2).otherwise(1))
+    uncounted = F.col("unit").isin(SINGLE, COUNT_ONLY) & (F.col("level") < common)
+    by_token = (
+        asked.join(rare, ["key", "size"])
+        .repartition("row")
+        .groupBy("row", "place")
+        .agg(
+            F.max("levels").alias("old"),
+            (F.max("levels") + F.sum(F.col("level") * F.col("unit"))).alias("new"),
+            F.max(F.when(uncounted, F.col("count"))).alias("count"),
+        )
+    )
+
+    def chance(levels: str) -> Column:
+        means = {size: F.array(*map(F.lit, model.means[size].tolist())) for size in (1, 2)}
+        one = [means[size][(F.col(levels) / unit).cast("int") % BEFORE] for size, unit in ((1, SINGLE), (1, BEFORE), (2, PAIR))]
+        return model.chance(*one, whole, F.least, lambda a, b: F.greatest(a, F.lit(b)))
+
+    more = by_token.groupBy("row").agg(
+        F.count("count").alias("found"),
+        F.sum(F.log10((F.col("count") + ADDED) / ADDED)).alias("more_base"),
+        F.sum(F.log10(chance("new") / chance("old"))).alias("more_score"),
     )
-    found = F.coalesce("found", F.lit(0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(more, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rest") + found).alias("n_known"),
+        (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0)) + (F.size("rest") - found) * float(np.log10(ADDED / whole))).alias("base_score"),
-        "score",
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 

@@ -134,6 +134,18 @@ def test_language_model_base_scores_are_exact(docs, monkeypatch):
     assert all(r.n_known == r.n_tokens and r.score < 0 for r in got)
 
 
+def test_language_model_scores_do_not_depend_on_the_filter_size(docs, monkeypatch):
+    def scores():
+        return sorted((r.n_tokens, r.n_known, r.score) for r in language_model.score_texts(docs, docs).collect())
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "FILTER_BITS", 1 << 15)  # room for a small part of the n-grams
+    for common in (language_model.COMMON_WORDS, 40):
+        monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+        for (n, known, score), got in zip(whole, scores(), strict=True):
+            assert got[:2] == (n, known) and abs(got[2] - score) < 0.02 * n
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left(spark):
     item = prose(5, 40)
     edited = item.replace(item.split()[20], "swapped", 1)
