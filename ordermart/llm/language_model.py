@@ -29,8 +29,8 @@ from ordermart.llm.words import mix, word_hashes
 
 #: Largest filter, parts that it is built in, bits per entry at least, and probes per entry.
 FILTER_BITS, PARTS, ENTRY_BITS, PROBES = 1 << 29, 256, 12, 4
-#: Pairs seen less often stay out; weight of pairs against single words; added to each word's count.
-PAIR_COUNT, PAIR_WEIGHT, ADDED = 2, 0.3, 0.1
+#: Weight of pairs against single words; added to each word's count.
+PAIR_WEIGHT, ADDED = 0.3, 0.1
 #: Most frequent words whose exact counts are broadcast, at most; the others are joined.
 COMMON_WORDS = 1 << 20
 TEXTS_AT_ONCE = 1000
@@ -146,8 +146,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     levels of word and pair counts).
     """
     level = (F.floor(F.log2("count")) + 1).cast("int")
-    counted = count_ngrams(training).where((F.col("size") == 1) | (F.col("count") >= PAIR_COUNT))
-    counts = stored(counted.withColumn("level", level), "ngrams")
+    counts = stored(count_ngrams(training).withColumn("level", level), "ngrams")
     words = counts.where("size = 1")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     model = build_filter(counts)

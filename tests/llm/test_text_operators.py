@@ -134,6 +134,13 @@ def test_language_model_base_scores_are_exact(docs, monkeypatch):
     assert all(r.n_known == r.n_tokens and r.score < 0 for r in got)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    training = spark.createDataFrame([("red fox",), ("old mill",)], "text string")
+    asked = spark.createDataFrame([(1, "red fox"), (2, "red mill")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(asked, training).collect()}
+    assert score[1] > score[2] + 0.3
+
+
 def test_language_model_scores_do_not_depend_on_the_filter_size(docs, monkeypatch):
     def scores():
         return sorted((r.n_tokens, r.n_known, r.score) for r in language_model.score_texts(docs, docs).collect())
