@@ -37,13 +37,30 @@ _LOWER[SPACE] = 32
 _TABLE_BITS = 22
 
 
+def _characters(data: np.ndarray) -> str:
+    return data.tobytes().decode("utf-8", "surrogateescape")
+
+
+def _folded(text: str) -> bytes:
+    return text.casefold().encode("utf-8", "surrogateescape")
+
+
 def plain(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case bytes with one space for each run of white space, and where each was."""
+    """Case-folded bytes with one space for each run of white space, and where each was among the folded bytes."""
+    if data.max(initial=0) > 127:
+        data = np.frombuffer(_folded(_characters(data)), np.uint8)
     space = SPACE[data]
     kept = np.flatnonzero(~space | ~np.append(True, space[:-1]))
     return _LOWER[data[kept]], kept
 
 
+def character_places(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Characters of a text that the given places among its case-folded bytes come from."""
+    if data.max(initial=0) < 128:
+        return places
+    return np.searchsorted(np.cumsum([len(_folded(c)) for c in _characters(data)]), places, "right")
+
+
 def qgrams(data: np.ndarray) -> np.ndarray:
     """32-bit hash of the Q bytes from each place on."""
     one = data.astype(np.uint32) + np.uint32(1)
@@ -131,15 +148,16 @@ def align(item: np.ndarray, region: np.ndarray, free_start: bool) -> tuple[int,
 
 
 def _leaks(texts: pa.Array, index: BenchmarkIndex) -> Iterator[tuple[int, int, int, int, int]]:
-    """(row, item, start, end, edits), the span in bytes of the row's text."""
+    """(row, item, start, end, edits), the span in characters of the row's text."""
     data, offsets = text_bytes(texts)
     for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         if b - a >= SHORTEST // 2:
             text, kept = plain(data[a:b])
-            for k, start, end, edits in index.find(text):
-                part = data[a:b]
-                chars = [int(np.count_nonzero((part[:x] & 0xC0) != 0x80)) for x in (kept[start], kept[end - 1] + 1)]
-                yield row, k, *chars, edits
+            if leaks := index.find(text):
+                items, starts, ends, edits = np.array(leaks).T
+                first, last = (character_places(data[a:b], kept[x]) for x in (starts, ends - 1))
+                for k, start, end, n in zip(*(x.tolist() for x in (items, first, last + 1, edits))):
+                    yield row, k, start, end, n
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:

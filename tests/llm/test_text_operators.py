@@ -165,6 +165,15 @@ def test_leaks_are_found_with_edits_and_clean_texts_left(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def test_leaks_are_found_in_any_case_of_accented_letters(spark):
+    item = "là-bas, l'été dernier, une straße très étroite où même ἀρχῆς λόγος était gravé près du château"
+    text = "ǰ İ ß é  " + item.upper() + " fin"  # the first letters change their length when folded
+    docs = spark.createDataFrame([(1, text), (2, "É" * 200)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    (found,) = decontamination.find_leaks(docs, benchmark).collect()
+    assert (found.doc_id, found.edits, text[found.start : found.end]) == (1, 0, item.upper())
+
+
 def test_shards_are_even_and_copies_stay_together(spark):
     rows = [(i, f"text {i % 400} " * 20) for i in range(1200)] + [(5000 + i, "hot " * 60) for i in range(600)] + [(None, None)]
     got = sharding.document_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
