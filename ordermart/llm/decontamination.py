@@ -9,11 +9,12 @@ finds the edits there. Letter case and the amount of white space don't count.
 Documents are read once, without a shuffle; the benchmark is broadcast in
 blocks of bounded size. Null and empty texts hold nothing. Items shorter than
 `SHORTEST` are no evidence and match nothing. Repeated documents and repeated
-items are reported once a row.
+items are reported once a row, and each copy of an item in a document by itself.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from functools import reduce
 
@@ -117,19 +118,37 @@ class BenchmarkIndex:
         # Each diagonal lies in two bands, so that some band holds all within the edit budget.
         half = 2 * self.edits + 1
         band = (diagonal - diagonal.min()) // half
-        found: dict[int, tuple[int, int, int, int]] = {}
+        found: set[tuple[int, int, int, int]] = set()
         width = int(band.max()) + 2
         keys, counts = np.unique(np.concatenate([item * width + band, item * width + band + 1]), return_counts=True)
         for key in keys[counts >= self.wanted[keys // width]].tolist():
             k, b = divmod(key, width)
             text = self.items[k][1]
             low = max(0, int(diagonal.min()) + (b - 1) * half - self.edits)
-            region = data[low : low + len(text) + 2 * half + 2 * self.edits]
-            edits, end = align(text, region, free_start=True)
-            if edits <= edits_allowed(len(text)) and (k not in found or edits < found[k][3]):
-                back = align(text[::-1], region[:end][::-1], free_start=False)[1]
-                found[k] = (k, low + end - back, low + end, edits)
-        return list(found.values())
+            allowed = edits_allowed(len(text))
+            regions = [(low, min(len(data), low + len(text) + 2 * half + 2 * self.edits))]
+            while regions:
+                a, b = regions.pop()
+                if b - a < len(text) - allowed:
+                    continue
+                edits, length = align(text, data[a:b], free_start=True)
+                if edits <= allowed:
+                    end = a + length
+                    start = end - align(text[::-1], data[a:end][::-1], free_start=False)[1]
+                    found.add((k, start, end, edits))
+                    regions += [(a, start), (end, b)]
+        return without_overlaps(found)
+
+
+def without_overlaps(spans: set[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Of (item, start, end, edits) that overlap for one item, those with the fewest edits."""
+    kept: list[tuple[int, int, int, int]] = []
+    for span in sorted(spans, key=lambda s: (s[3], s)):
+        at = bisect(kept, span)
+        before, after = kept[at - 1 : at], kept[at : at + 1]
+        if not any(k == span[0] and start < span[2] and span[1] < end for k, start, end, _ in before + after):
+            kept.insert(at, span)
+    return kept
 
 
 def align(item: np.ndarray, region: np.ndarray, free_start: bool) -> tuple[int, int]:

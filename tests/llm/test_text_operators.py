@@ -174,6 +174,16 @@ def test_leaks_are_found_in_any_case_of_accented_letters(spark):
     assert (found.doc_id, found.edits, text[found.start : found.end]) == (1, 0, item.upper())
 
 
+def test_every_copy_of_an_item_in_a_document_is_found(spark):
+    short, long = prose(5, 8), prose(6, 300)
+    text = f"{short} {short} {prose(7, 90)} {short.replace(short.split()[4], 'x' + short.split()[4])} {long}"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(8, short), (9, long)], "item_id long, text string")
+    found = sorted((r.item_id, r.start, r.edits) for r in decontamination.find_leaks(docs, benchmark).collect())
+    third = len(f"{short} {short} {prose(7, 90)} ")
+    assert found == [(8, 0, 0), (8, len(short) + 1, 0), (8, third, 1), (9, text.index(long), 0)]
+
+
 def test_shards_are_even_and_copies_stay_together(spark):
     rows = [(i, f"text {i % 400} " * 20) for i in range(1200)] + [(5000 + i, "hot " * 60) for i in range(600)] + [(None, None)]
     got = sharding.document_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
