@@ -1,7 +1,12 @@
 """Training sequences of related documents, packed by lexical retrieval.
 
-Each task reads its documents in shards of bounded size and builds an inverted
-BM25 index over a shard's token ids. A seed document opens a window; the best
+Documents are sorted over the whole input by the rarest terms that they share
+with others, and each term's many documents by the next rarest, so that related
+ones meet in a shard whatever file they come from. A document is in one shard;
+relatives that share none of its rarest terms may be in another.
+
+Each task builds an inverted BM25 index over the token ids of a shard of bounded
+size. A seed document opens a window; the best
 scoring documents not yet used fill it, whole where they fit, and the last one
 is cut. What is left of it can be found again. So every window but the last of
 a shard is full, and no document is dropped or repeated.
@@ -28,11 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.llm.scratch import stored
+
 WINDOW, END = 2048, 1
-#: Tokens in one inverted index, about; distinct words whose ids a task remembers, at most.
+#: Tokens in one inverted index, about, and at most twice as many; distinct words whose ids a task remembers, at most.
 SHARD_TOKENS, REMEMBERED = 1 << 22, 1 << 20
 #: Rarest terms of a seed that are looked up, and neighbours taken into account per window.
 QUERY_TERMS, NEIGHBOURS = 24, 16
+#: Rarest shared terms by which documents are sorted into shards.
+ROUTE_TERMS = 4
 K1, B = 1.2, 0.75
 
 
@@ -157,6 +166,70 @@ def pack(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[in
                 yield put(k)
 
 
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, row (a number of its own), ids (little-endian unsigned 32-bit, with the end) and doc_tokens."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = wordwise_tokenizer(tokenizer)
+        row = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                ids = [np.append(x, np.uint32(END)) for x in words.encode([t or "" for t in part.column(1).to_pylist()])]
+                columns = [np.arange(row, row + len(ids)), pa.array([x.tobytes() for x in ids], pa.binary()), [len(x) for x in ids]]
+                row += len(ids)
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], schema.names)
+
+    kinds = {"row": T.LongType(), "ids": T.BinaryType(), "doc_tokens": T.LongType()}
+    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, t) for n, t in kinds.items())])
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+
+
+def _terms(ids: pa.Array) -> Iterator[np.ndarray]:
+    return (np.unique(np.frombuffer(x.as_buffer(), "<u4")) for x in ids)
+
+
+def document_frequencies(encoded: DataFrame) -> np.ndarray:
+    """In how many documents each token id occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            terms = np.concatenate([np.empty(0, np.int64), *_terms(batch.column(0))]).astype(np.int64)
+            more = np.bincount(terms, minlength=len(found))
+            more[: len(found)] += found
+            found = more
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], ["term", "n"])
+
+    counted = encoded.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    terms, n = (c.to_numpy() for c in counted.columns)
+    out = np.zeros(int(terms.max(initial=0)) + 1, np.int64)
+    out[terms] = n
+    return out
+
+
+def related_together(encoded: DataFrame) -> DataFrame:
+    """The rows of `encoded`, dealt and sorted so that those with the same rarest shared terms are neighbours."""
+    shared = encoded.sparkSession.sparkContext.broadcast(document_frequencies(encoded))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = shared.value
+        for batch in batches:
+            routes = []
+            for terms in _terms(batch.column("ids")):
+                terms = terms[found[terms] > 1]
+                routes.append(terms[np.argsort(found[terms], kind="stable")[:ROUTE_TERMS]].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(routes, pa.list_(pa.int32()))], schema.names)
+
+    schema = T.StructType([*encoded.schema, T.StructField("route", T.ArrayType(T.IntegerType()))])
+    tokens = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
+    # The row number lets copies of one text, which are equal in all else, fill several shards.
+    order = ["route", F.xxhash64("ids"), "row"]
+    routed = encoded.mapInArrow(route, schema).repartitionByRange(1 + tokens // SHARD_TOKENS, *order)
+    return routed.sortWithinPartitions(*order).select(*encoded.columns)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     """Pieces of all documents: doc_id, start, length, ids (little-endian
     unsigned 32-bit), doc_tokens, sequence_id and offset in the sequence.
@@ -165,7 +238,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = wordwise_tokenizer(tokenizer)
         ids: list[pa.Array] = []
         documents: list[np.ndarray] = []
         begin, held = TaskContext.get().partitionId() << 40, 0
@@ -187,10 +259,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 ids.append(part.column(0))
-                for x in words.encode([t or "" for t in part.column(1).to_pylist()]):
-                    documents.append(np.append(x, np.uint32(END)))
+                for x in part.column(1):
+                    documents.append(np.frombuffer(x.as_buffer(), "<u4"))
                     held += len(documents[-1])
-                if held >= SHARD_TOKENS:
+                if held >= 2 * SHARD_TOKENS:
                     yield packed()
         if documents:
             yield packed()
@@ -198,7 +270,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
     kinds = {"start": T.LongType(), "length": T.LongType(), "ids": T.BinaryType(), "doc_tokens": T.LongType(), "sequence_id": T.LongType(), "offset": T.LongType()}
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, t) for n, t in kinds.items())])
     names = schema.names
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    encoded = stored(encode_documents(docs, tokenizer), "encoded")
+    return related_together(encoded).select("doc_id", "ids").mapInArrow(run, schema)
 
 
 def default_tokenizer() -> str:

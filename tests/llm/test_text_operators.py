@@ -123,6 +123,21 @@ def test_packing_holds_each_token_once(docs, texts):
     assert sorted(ends.values())[1:] == [packing.WINDOW] * (len(ends) - 1)
 
 
+def test_packing_brings_related_documents_of_all_partitions_together(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    # Numbers made up for the test stand for each topic's own terms.
+    topics = [[f"{random.integers(100, 999)}" for _ in range(12)] for _ in range(16)]
+    rows = [(i, " ".join([*topics[i % 16], *random.choice(PROSE, 20)])) for i in range(640)]
+    random.shuffle(rows)
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 6000)
+    docs = spark.createDataFrame([(int(i), str(t)) for i, t in rows], "doc_id long, text string").repartition(4)
+    shards = defaultdict(set)
+    for p in packing.pack_documents(docs, packing.default_tokenizer(), 256).collect():
+        shards[p.doc_id % 16].add(p.sequence_id >> 40)
+    assert len(set().union(*shards.values())) > 3
+    assert sum(map(len, shards.values())) < 2 * len(topics)
+
+
 def test_language_model_base_scores_are_exact(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 40)  # so that most words are joined
     rows = docs.collect()
