@@ -38,7 +38,7 @@ from ordermart.llm.scratch import stored
 WINDOW, END = 2048, 1
 #: Tokens in one inverted index, about, and at most twice as many; distinct words whose ids a task remembers, at most.
 SHARD_TOKENS, REMEMBERED = 1 << 22, 1 << 20
-#: Rarest terms of a seed that are looked up, and neighbours taken into account per window.
+#: Rarest terms of a seed that are looked up, and neighbours that are tried at a time.
 QUERY_TERMS, NEIGHBOURS = 24, 16
 #: Rarest shared terms by which documents are sorted into shards.
 ROUTE_TERMS = 4
@@ -116,16 +116,20 @@ class Bm25Index:
             self.queries.append(t[np.argsort(found[t], kind="stable")[:QUERY_TERMS]])
         self.size = len(documents)
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
-        """Unused documents by falling score; only those that share a queried term."""
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[list[int]]:
+        """All unused documents that share a queried term, by falling score, `NEIGHBOURS` at a time."""
         spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[seed]]
         if not spans:
-            return []
+            return
         owners = np.concatenate([self.owner[s] for s in spans])
         scores = np.bincount(owners, np.concatenate([self.weight[s] for s in spans]), self.size) * unused
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if self.size > NEIGHBOURS else np.arange(self.size)
-        best = best[scores[best] > 0]
-        return best[np.argsort(-scores[best], kind="stable")].tolist()
+        while True:
+            best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if self.size > NEIGHBOURS else np.arange(self.size)
+            best = best[scores[best] > 0]
+            if not len(best):
+                return
+            yield best[np.argsort(-scores[best], kind="stable")].tolist()
+            scores[best] = 0
 
 
 def pack(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
@@ -157,13 +161,15 @@ def pack(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[in
             opened = sequence if room < window else -1
         if opened < 0:
             continue
-        near = index.neighbours(seed, unused)
-        for k in near:
-            if sequence == opened and left[k] <= room:
-                yield put(k)
-        for k in near:
-            if sequence == opened and unused[k]:
-                yield put(k)
+        for near in index.neighbours(seed, unused):
+            for k in near:
+                if sequence == opened and left[k] <= room:
+                    yield put(k)
+            for k in near:
+                if sequence == opened and unused[k]:
+                    yield put(k)
+            if sequence != opened:
+                break
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:

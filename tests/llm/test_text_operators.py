@@ -138,6 +138,14 @@ def test_packing_brings_related_documents_of_all_partitions_together(spark, monk
     assert sum(map(len, shards.values())) < 2 * len(topics)
 
 
+def test_packing_fills_a_window_with_related_documents_while_there_are_any():
+    documents = [np.arange(10, dtype=np.uint32) + 100 * (k % 2) for k in range(100)]
+    topics = defaultdict(set)
+    for k, _, _, sequence, _ in packing.pack(documents, 500):
+        topics[sequence].add(k % 2)
+    assert topics == {0: {0}, 1: {1}}
+
+
 def test_language_model_base_scores_are_exact(docs, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 40)  # so that most words are joined
     rows = docs.collect()
