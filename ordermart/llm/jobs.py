@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.llm import (
+    alignment,
     decontamination,
     language_model,
     packing,
@@ -15,6 +16,7 @@ from ordermart.llm import (
     similarity_join,
     toxicity,
     warc,
+    whitening,
 )
 
 
@@ -71,3 +73,13 @@ def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learned quality score of every document."""
     return quality_classifier.document_quality(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def whitening_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whitened components of every embedding, with the exactness of the fit."""
+    return whitening.whitened_components(_table(spark, source_dir, "embeddings"))
+
+
+def alignment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.aligned_documents(_table(spark, source_dir, "documents"))
