@@ -70,4 +70,5 @@ SOURCES = {
     "raw_orders": RAW_ORDERS,
     "product_loads": PRODUCT_LOADS,
     "order_feed": ORDER_FEED,
+    "order_corrections": ORDER_FEED,
 }

@@ -56,10 +56,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = schemas.ORDER_FEED
 ) -> DataFrame:
-    """The order feed as a stream, with its declared schema."""
-    reader = spark.readStream.schema(schemas.ORDER_FEED)
+    """The order feed, or another delivered table, as a stream with its declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(spark, path))

@@ -25,11 +25,13 @@ from ordermart.plans.marts import (
     daily_sales_cte,
 )
 from ordermart.plans.refresh import Warehouse
-from ordermart.plans.sql import with_ctes
+from ordermart.plans.sql import round_money_sql, with_ctes
 from ordermart.plans.staging import stg_orders_cte
 from ordermart.sources.readers import read_source, source_path
 from ordermart.sources.tables import new_run_folder
 from ordermart.streaming import feed, summaries
+from ordermart.streaming.history import SalesHistory, fold_arrivals
+from ordermart.streaming.nightly import NightlyWarehouse
 from ordermart.streaming.state import IncrementalSummary, fold_stream
 
 
@@ -230,6 +232,53 @@ def daily_sales_incremental_compacted_job(spark: SparkSession, source_dir: str)
     return summaries.daily_sales_summary(state)
 
 
+def deliveries(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Orders and corrections as one stream, of at most `max_files` new files each at a time."""
+    streams = [feed.read_feed_stream(spark, source_path(source_dir, n), max_files) for n in ("order_feed", "order_corrections")]
+    return streams[0].unionByName(streams[1])
+
+
+def update_corrected_sales(spark: SparkSession, source_dir: str, root: str, max_files: int | None = None) -> SalesHistory:
+    """Bring the daily sales under `root` up to date with orders and corrections that arrived since the last run.
+
+    The first run begins with the raw orders.
+    """
+    tables = Warehouse(spark, source_dir, f"{root}/tables")
+    if not tables.store.exists("stg_customers"):
+        tables.publish("stg_customers")
+    history = SalesHistory(spark, root, tables.table("stg_customers"))
+    history.backfill(tables.build("stg_orders"))
+    fold_arrivals(deliveries(spark, source_dir, max_files), history.fold, f"{root}/checkpoints/deliveries")
+    return history
+
+
+def daily_sales_corrected_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales in which every order counts once, with the values of its latest delivery."""
+    return update_corrected_sales(spark, source_dir, new_run_folder(spark, "sales")).daily_sales()
+
+
+def incremental_refresh(
+    spark: SparkSession, source_dir: str, root: str, max_files: int | None = None
+) -> NightlyWarehouse:
+    """Bring the warehouse under `root` up to date with all that arrived since the last run.
+
+    The first run builds it from the raw exports. Catalogue reloads go first,
+    so that new orders find the new products; then orders and corrections.
+    """
+    warehouse = NightlyWarehouse(spark, source_dir, root)
+    warehouse.begin()
+    loads = feed.read_feed_stream(spark, source_path(source_dir, "product_loads"), max_files, schemas.PRODUCT_LOADS)
+    fold_arrivals(loads, warehouse.fold_reloads, f"{root}/checkpoints/product_loads")
+    fold_arrivals(deliveries(spark, source_dir, max_files), warehouse.fold_deliveries, f"{root}/checkpoints/deliveries")
+    warehouse.finish()
+    return warehouse
+
+
+def incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly customer metrics as stored after a nightly run over all deliveries."""
+    return incremental_refresh(spark, source_dir, new_run_folder(spark, "nightly")).monthly.read()
+
+
 def monthly_metrics_with_feed(run: FeedRun) -> DataFrame:
     state = summaries.monthly_metrics_state(run.spark, f"{run.root}/monthly_state")
     run.backfill(summaries.fold_monthly_metrics, state)
@@ -288,6 +337,56 @@ DAILY_SALES_INCREMENTAL_SQL = with_ctes(
     _ALL_ENRICHED + [daily_sales_cte("all_enriched")], "SELECT * FROM daily_sales"
 )
 
+def delivered_orders_cte(name: str = "delivered", sources=("order_feed", "order_corrections")) -> str:
+    """SQL of the delivered orders, each with the values of its latest delivery."""
+    rows = " UNION ALL ".join(f"SELECT * FROM {s}" for s in sources)
+    return f"""{name}_clean AS (
+  SELECT order_id, customer_id, product_id, order_date, arrived_at,
+         greatest(coalesce(quantity, 1), 1) AS quantity,
+         {round_money_sql("greatest(CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0.0 ELSE total_amount END, 0.0)")} AS total_amount
+  FROM ({rows})
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+    AND product_id IS NOT NULL AND order_date IS NOT NULL),
+{name} AS (
+  SELECT order_id, customer_id, product_id, CAST(timezone('UTC', order_date) AS DATE) AS order_date, quantity, total_amount,
+         {round_money_sql("total_amount / quantity")} AS unit_price,
+         CAST(year(timezone('UTC', order_date)) AS INTEGER) AS year,
+         CAST(quarter(timezone('UTC', order_date)) AS INTEGER) AS quarter,
+         CAST(month(timezone('UTC', order_date)) AS INTEGER) AS month
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, order_date, order_id
+          ORDER BY arrived_at DESC, product_id DESC, quantity DESC, total_amount DESC) AS rn
+        FROM {name}_clean) WHERE rn = 1)"""
+
+
+_CORRECTED_CTES = [
+    delivered_orders_cte(),
+    "all_orders AS (SELECT * FROM stg_orders UNION ALL SELECT * FROM delivered)",
+]
+
+DAILY_SALES_CORRECTED_SQL = with_ctes(
+    ENRICHED_CTES[:3] + _CORRECTED_CTES + [orders_enriched_cte("all_orders", "all_enriched"), daily_sales_cte("all_enriched")],
+    "SELECT * FROM daily_sales",
+)
+
+_RELOADED_PRODUCTS_CTE = f"""reloads AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY loaded_at DESC, product_name DESC,
+    category DESC, brand DESC, price DESC) AS rn
+  FROM (SELECT product_id, coalesce(product_name, '') AS product_name, coalesce(category, 'Uncategorized') AS category,
+          coalesce(brand, 'Generic') AS brand, loaded_at,
+          {round_money_sql("greatest(CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END, 0.01)")} AS price
+        FROM product_loads WHERE product_id IS NOT NULL)),
+stg_products AS (
+  SELECT product_id, product_name, category, brand, price FROM reloads WHERE rn = 1
+  UNION ALL
+  SELECT * FROM exported_products WHERE product_id NOT IN (SELECT product_id FROM reloads))"""
+
+INCREMENTAL_REFRESH_SQL = with_ctes(
+    [*ENRICHED_CTES[:2], ENRICHED_CTES[2].replace("stg_products AS", "exported_products AS"), _RELOADED_PRODUCTS_CTE]
+    + _CORRECTED_CTES
+    + [orders_enriched_cte("all_orders", "all_enriched"), customer_monthly_metrics_cte("all_enriched")],
+    "SELECT * FROM customer_monthly_metrics",
+)
+
 CUSTOMER_MONTHLY_METRICS_INCREMENTAL_SQL = with_ctes(
     _ALL_ENRICHED + [customer_monthly_metrics_cte("all_enriched")],
     "SELECT * FROM customer_monthly_metrics",

@@ -14,6 +14,7 @@ RAW_TABLES = (
     "raw_orders",
     "product_loads",
     "order_feed",
+    "order_corrections",
 )
 
 

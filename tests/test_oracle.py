@@ -73,6 +73,8 @@ CASES = {
         jobs.customer_lifetime_value_deduplicated_job,
         reports.CUSTOMER_LIFETIME_VALUE_DEDUPLICATED_SQL,
     ),
+    "daily_sales_corrected": (feed_jobs.daily_sales_corrected_job, feed_jobs.DAILY_SALES_CORRECTED_SQL),
+    "incremental_refresh": (feed_jobs.incremental_refresh_job, feed_jobs.INCREMENTAL_REFRESH_SQL),
     "orders_enriched_stream": (feed_jobs.orders_enriched_stream_job, feed_jobs.ORDERS_ENRICHED_STREAM_SQL),
     "daily_sales_stream": (feed_jobs.daily_sales_stream_job, feed_jobs.DAILY_SALES_STREAM_SQL),
     "daily_sales_incremental": (feed_jobs.daily_sales_incremental_job, feed_jobs.DAILY_SALES_INCREMENTAL_SQL),
