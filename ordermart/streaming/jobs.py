@@ -10,13 +10,14 @@ a fresh folder under the session's shared checkpoint directory.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators.checks import run_checks
-from ordermart.plans import marts, quality
+from ordermart.plans import enrich, quality
 from ordermart.plans.enrich import ENRICHED_CTES, orders_enriched_cte
 from ordermart.plans.marts import (
     CUSTOMER_BASE_CTE,
@@ -27,14 +28,19 @@ from ordermart.plans.marts import (
 from ordermart.plans.refresh import Warehouse
 from ordermart.plans.sql import round_money_sql, with_ctes
 from ordermart.plans.staging import stg_orders_cte
+from ordermart.sources.days import DayTable
 from ordermart.sources.readers import read_source, source_path
 from ordermart.sources.tables import new_run_folder
 from ordermart.streaming import feed, summaries
-from ordermart.streaming.history import SalesHistory, fold_arrivals
+from ordermart.streaming.history import BY_ARRIVAL, SalesHistory, fold_arrivals, staged_again
 from ordermart.streaming.nightly import NightlyWarehouse
 from ordermart.streaming.state import IncrementalSummary, fold_stream
 
 
+# The live order feed, and with it the stream of later corrections.
+FEED = ("order_feed",)
+DELIVERIES = ("order_feed", "order_corrections")
+
 # Target rows per bucket of the feed's dimension tables.
 ROWS_PER_BUCKET = 1_000_000
 
@@ -133,16 +139,38 @@ class FeedRun:
         fold(summary, self.warehouse.build("orders_enriched"), "base")
 
 
+def deliveries(spark: SparkSession, source_dir: str, names=DELIVERIES, max_files: int | None = None) -> DataFrame:
+    """The named feeds as one stream, of at most `max_files` new files each at a time."""
+    streams = [feed.read_feed_stream(spark, source_path(source_dir, name), max_files) for name in names]
+    return reduce(DataFrame.unionByName, streams)
+
+
+def update_sales_history(
+    spark: SparkSession, source_dir: str, root: str, names=DELIVERIES, exports: bool = True, max_files: int | None = None
+) -> SalesHistory:
+    """Bring the daily sales under `root` up to date with all that arrived since the last run.
+
+    With `exports` the first run begins with the raw orders. Corrections replace
+    what arrived before them; the order feed alone has none, so there the
+    survivor of one order is that of staging.
+    """
+    tables = Warehouse(spark, source_dir, f"{root}/tables")
+    if not tables.store.exists("stg_customers"):
+        tables.publish("stg_customers")
+    history = SalesHistory(spark, root, tables.table("stg_customers"), BY_ARRIVAL if "order_corrections" in names else ())
+    if exports:
+        history.backfill(tables.build("stg_orders"))
+    fold_arrivals(deliveries(spark, source_dir, names, max_files), history.fold, f"{root}/checkpoints/{'-'.join(names)}")
+    return history
+
+
 def stream_daily_sales(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Fold the delivered feed into the daily summary kept under `root`.
 
     Resumes from the checkpoint under `root`, so a scheduled run consumes
     only what arrived since the previous one.  Returns the current summary.
     """
-    run = FeedRun(spark, source_dir, root=root)
-    state = summaries.daily_sales_state(spark, f"{root}/daily_sales_state")
-    run.run(state, summaries.fold_daily_sales, "daily_sales")
-    return summaries.daily_sales_summary(state)
+    return update_sales_history(spark, source_dir, root, FEED, exports=False).daily_sales()
 
 
 def feed_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,33 +201,32 @@ def order_feed_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_enriched_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage and enrich feed orders as they arrive; return the appended table."""
-    run = FeedRun(spark, source_dir)
-    target = f"{run.root}/orders_enriched_feed"
-    run.dimensions()
+    """Stage and enrich feed orders as they arrive; return the enriched table.
+
+    An order that comes again with other values is enriched again with its day.
+    """
+    root = new_run_folder(spark, "enriched")
+    tables = Warehouse(spark, source_dir, f"{root}/tables")
+    customers, products = (tables.publish(name) for name in ("stg_customers", "stg_products"))
+    history = SalesHistory(spark, root, customers, version=())
+
+    def enriched_orders(days=None) -> DataFrame:
+        orders = staged_again(history.orders.read(days))
+        return enrich.orders_enriched(orders, customers, products).select(*feed.ENRICHED_STREAM_COLUMNS)
+
+    table = DayTable(spark, f"{root}/orders_enriched_by_day", enriched_orders().schema, ["order_date", "order_id"])
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        landed = feed.land_batch(batch, batch_id, f"{run.root}/landed/enriched")
-        enriched = run.enrich(landed).select(*feed.ENRICHED_STREAM_COLUMNS)
-        enriched.write.mode("overwrite").parquet(f"{target}/batch={batch_id:012d}")
+    def fold(batch: DataFrame) -> None:
+        if days := history.fold_orders(batch):
+            table.replace(enriched_orders(days))
 
-    query = (
-        run.feed_stream()
-        .writeStream.foreachBatch(append)
-        .option("checkpointLocation", f"{run.root}/checkpoints/enriched")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(target).select(*feed.ENRICHED_STREAM_COLUMNS)
+    fold_arrivals(deliveries(spark, source_dir, FEED), fold, f"{root}/checkpoints/enriched")
+    return table.read()
 
 
 def daily_sales_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sales summary kept from the feed alone; late orders count."""
-    run = FeedRun(spark, source_dir)
-    state = summaries.daily_sales_state(spark, f"{run.root}/daily_sales_state")
-    run.run(state, summaries.fold_daily_sales, "daily_sales")
-    return summaries.daily_sales_summary(state)
+    return stream_daily_sales(spark, source_dir, new_run_folder(spark, "sales"))
 
 
 def daily_sales_stream_sketch_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,49 +239,22 @@ def daily_sales_stream_sketch_job(spark: SparkSession, source_dir: str) -> DataF
 
 def daily_sales_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales over the raw orders, then the feed folded in batch by batch."""
-    run = FeedRun(spark, source_dir)
-    state = summaries.daily_sales_state(spark, f"{run.root}/daily_sales_state")
-    run.backfill(summaries.fold_daily_sales, state)
-    run.run(state, summaries.fold_daily_sales, "daily_sales")
-    return summaries.daily_sales_summary(state)
+    return update_sales_history(spark, source_dir, new_run_folder(spark, "sales"), FEED).daily_sales()
 
 
 def daily_sales_incremental_compacted_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The incremental daily summary after compacting its batches into one.
+    """The incremental daily summary after all its days were written into one version.
 
-    Readers then merge a single batch of partials; the table is unchanged.
+    Readers then open one set of files; the table is unchanged.
     """
-    run = FeedRun(spark, source_dir)
-    state = summaries.daily_sales_state(spark, f"{run.root}/daily_sales_state")
-    run.backfill(summaries.fold_daily_sales, state)
-    run.run(state, summaries.fold_daily_sales, "daily_sales")
-    state.compact()
-    return summaries.daily_sales_summary(state)
-
-
-def deliveries(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Orders and corrections as one stream, of at most `max_files` new files each at a time."""
-    streams = [feed.read_feed_stream(spark, source_path(source_dir, n), max_files) for n in ("order_feed", "order_corrections")]
-    return streams[0].unionByName(streams[1])
-
-
-def update_corrected_sales(spark: SparkSession, source_dir: str, root: str, max_files: int | None = None) -> SalesHistory:
-    """Bring the daily sales under `root` up to date with orders and corrections that arrived since the last run.
-
-    The first run begins with the raw orders.
-    """
-    tables = Warehouse(spark, source_dir, f"{root}/tables")
-    if not tables.store.exists("stg_customers"):
-        tables.publish("stg_customers")
-    history = SalesHistory(spark, root, tables.table("stg_customers"))
-    history.backfill(tables.build("stg_orders"))
-    fold_arrivals(deliveries(spark, source_dir, max_files), history.fold, f"{root}/checkpoints/deliveries")
-    return history
+    history = update_sales_history(spark, source_dir, new_run_folder(spark, "sales"), FEED)
+    history.daily.compact()
+    return history.daily_sales()
 
 
 def daily_sales_corrected_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales in which every order counts once, with the values of its latest delivery."""
-    return update_corrected_sales(spark, source_dir, new_run_folder(spark, "sales")).daily_sales()
+    return update_sales_history(spark, source_dir, new_run_folder(spark, "sales")).daily_sales()
 
 
 def incremental_refresh(
@@ -269,7 +269,7 @@ def incremental_refresh(
     warehouse.begin()
     loads = feed.read_feed_stream(spark, source_path(source_dir, "product_loads"), max_files, schemas.PRODUCT_LOADS)
     fold_arrivals(loads, warehouse.fold_reloads, f"{root}/checkpoints/product_loads")
-    fold_arrivals(deliveries(spark, source_dir, max_files), warehouse.fold_deliveries, f"{root}/checkpoints/deliveries")
+    fold_arrivals(deliveries(spark, source_dir, max_files=max_files), warehouse.fold_deliveries, f"{root}/checkpoints/deliveries")
     warehouse.finish()
     return warehouse
 
@@ -279,34 +279,28 @@ def incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental_refresh(spark, source_dir, new_run_folder(spark, "nightly")).monthly.read()
 
 
-def monthly_metrics_with_feed(run: FeedRun) -> DataFrame:
-    state = summaries.monthly_metrics_state(run.spark, f"{run.root}/monthly_state")
-    run.backfill(summaries.fold_monthly_metrics, state)
-    run.run(state, summaries.fold_monthly_metrics, "monthly")
-    return summaries.monthly_metrics_summary(state)
+def warehouse_with_feed(spark: SparkSession, source_dir: str) -> NightlyWarehouse:
+    """The stored warehouse over the raw exports after it took in the feed."""
+    root = new_run_folder(spark, "warehouse")
+    warehouse = NightlyWarehouse(spark, source_dir, root, version=())
+    warehouse.begin()
+    fold_arrivals(deliveries(spark, source_dir, FEED), warehouse.fold_deliveries, f"{root}/checkpoints/feed")
+    return warehouse
 
 
 def customer_monthly_metrics_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly customer metrics over raw and feed orders, distinct counts exact."""
-    return monthly_metrics_with_feed(FeedRun(spark, source_dir))
+    return warehouse_with_feed(spark, source_dir).monthly.read()
 
 
 def customer_lifetime_value_with_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime value over raw and feed orders; the table is written after the update."""
-    run = FeedRun(spark, source_dir)
-    monthly = monthly_metrics_with_feed(run)
-    return run.warehouse.store.publish(
-        "customer_lifetime_value", marts.customer_lifetime_value(monthly), ["customer_id"]
-    )
+    return warehouse_with_feed(spark, source_dir).publish_mart("customer_lifetime_value")
 
 
 def monthly_sales_summary_with_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales trend over raw and feed orders, newest month first."""
-    run = FeedRun(spark, source_dir)
-    monthly = monthly_metrics_with_feed(run)
-    stored = run.warehouse.store.publish(
-        "monthly_sales_summary", marts.monthly_sales_summary(monthly), ["year_month"]
-    )
+    stored = warehouse_with_feed(spark, source_dir).publish_mart("monthly_sales_summary")
     return stored.orderBy(F.col("year_month").desc())
 
 
