@@ -139,6 +139,11 @@ def _labelled(checks_and_counts, counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def status_of(failures: str, severity: str) -> Column:
+    """'pass' without failures, else 'warn' or 'fail' by severity."""
+    return F.when(F.col(failures) == 0, "pass").when(F.col(severity) == "warn", "warn").otherwise("fail")
+
+
 def run_checks(checks, tables: dict[str, DataFrame]) -> DataFrame:
     """Failure counts of `checks` over `tables`, graded pass, warn or fail.
 
@@ -183,10 +188,5 @@ def run_checks(checks, tables: dict[str, DataFrame]) -> DataFrame:
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    status = (
-        F.when(F.col("failures") == 0, "pass")
-        .when(F.col("severity") == "warn", "warn")
-        .otherwise("fail")
-    )
     # One row per check, in declaration order.
-    return report.withColumn("status", status).orderBy("_position").drop("_position")
+    return report.withColumn("status", status_of("failures", "severity")).orderBy("_position").drop("_position")

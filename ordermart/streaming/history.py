@@ -96,15 +96,15 @@ def sum_up_days(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return marts.daily_sales(lookup(orders, customers, "customer_id", {"customer_state": "state"}))
 
 
-def fold_arrivals(rows: DataFrame, fold: Callable[[DataFrame], object], checkpoint: str) -> None:
-    """Give every batch that newly arrived on the stream `rows` to `fold`, then stop.
+def fold_arrivals(rows: DataFrame, fold: Callable[[DataFrame, int], object], checkpoint: str) -> None:
+    """Give every batch that newly arrived on the stream `rows` to `fold`, with its number, then stop.
 
     `checkpoint` records what was folded; a batch that a stopped run left half
     done comes again.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fold(batch)
+        fold(batch, batch_id)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -138,8 +138,8 @@ class SalesHistory:
             new.unpersist()
         return days
 
-    def fold(self, deliveries: DataFrame) -> list[date]:
-        """Merge a batch of deliveries and sum up the days that it touches."""
+    def fold(self, deliveries: DataFrame, batch_id: int | None = None) -> list[date]:
+        """Merge a batch of deliveries, whatever its number, and sum up the days that it touches."""
         days = self.fold_orders(deliveries)
         if days:
             self.daily.replace(sum_up_days(self.orders.read(days), self.customers))

@@ -32,6 +32,7 @@ from ordermart.sources.days import DayTable
 from ordermart.sources.readers import read_source, source_path
 from ordermart.sources.tables import new_run_folder
 from ordermart.streaming import feed, summaries
+from ordermart.streaming.grades import BatchGrades
 from ordermart.streaming.history import BY_ARRIVAL, SalesHistory, fold_arrivals, staged_again
 from ordermart.streaming.nightly import NightlyWarehouse
 from ordermart.streaming.state import IncrementalSummary, fold_stream
@@ -191,6 +192,20 @@ def feed_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_checks(quality.order_checks("stg_feed_orders"), tables)
 
 
+def grade_feed_batches(spark: SparkSession, source_dir: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Grade the batches that arrived since the last run; return the whole report under `root`."""
+    tables = Warehouse(spark, source_dir, f"{root}/tables")
+    names = ("stg_customers", "stg_products")
+    grades = BatchGrades(spark, root, {n: tables.table(n) if tables.store.exists(n) else tables.publish(n) for n in names})
+    fold_arrivals(deliveries(spark, source_dir, FEED, max_files), grades.fold, f"{root}/checkpoints/grades")
+    return grades.read()
+
+
+def feed_quality_report_per_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve graded checks for every delivered batch of feed orders."""
+    return grade_feed_batches(spark, source_dir, new_run_folder(spark, "grades"))
+
+
 def order_feed_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land distinct feed rows in an append-only table; return the table."""
     run = FeedRun(spark, source_dir)
@@ -216,7 +231,7 @@ def orders_enriched_stream_job(spark: SparkSession, source_dir: str) -> DataFram
 
     table = DayTable(spark, f"{root}/orders_enriched_by_day", enriched_orders().schema, ["order_date", "order_id"])
 
-    def fold(batch: DataFrame) -> None:
+    def fold(batch: DataFrame, batch_id: int) -> None:
         if days := history.fold_orders(batch):
             table.replace(enriched_orders(days))
 

@@ -10,7 +10,7 @@ import pytest
 from ordermart import jobs
 from ordermart.plans import columns, enrich, marts, quality, refresh, reports, staging
 from ordermart.sources import readers
-from ordermart.streaming import jobs as feed_jobs
+from ordermart.streaming import grades, jobs as feed_jobs
 from ordermart.plans.sql import with_ctes
 from tests.frames import difference, duck
 
@@ -68,6 +68,7 @@ CASES = {
         feed_jobs.DAILY_SALES_INCREMENTAL_SQL,
     ),
     "repeat_customer_impact": (jobs.repeat_customer_impact_job, reports.REPEAT_CUSTOMER_IMPACT_SQL),
+    "feed_quality_report_per_batch": (feed_jobs.feed_quality_report_per_batch_job, grades.BATCH_GRADES_SQL),
     "feed_quality_report": (feed_jobs.feed_quality_report_job, feed_jobs.FEED_QUALITY_REPORT_SQL),
     "customer_lifetime_value_deduplicated": (
         jobs.customer_lifetime_value_deduplicated_job,
