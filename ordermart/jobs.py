@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.plans import approx, columns, enrich, marts, products, quality, reports, staging
+from ordermart.plans import approx, audit, columns, enrich, growth, marts, products, quality, reports, staging
 from ordermart.plans.enrich import ENRICHED_CTES
 from ordermart.plans.refresh import Warehouse
 from ordermart.plans.sql import with_ctes
@@ -380,10 +380,36 @@ def product_reloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd1_upsert_from(spark: SparkSession, source_dir: str, current: DataFrame) -> DataFrame:
-    """Apply every nightly reload to `current` and publish the merged table."""
-    w = warehouse(spark, source_dir)
-    merged = products.apply_product_reloads(current, product_reloads(spark, source_dir))
-    return w.store.publish("stg_products", merged, ["product_id"])
+    """Store `current`, apply every nightly reload and replace the stored table by the result."""
+    store = warehouse(spark, source_dir).store
+    stored = store.publish("stg_products", current, ["product_id"])
+    merged = products.apply_product_reloads(stored, product_reloads(spark, source_dir))
+    return store.publish("stg_products", merged, ["product_id"])
+
+
+def catalogue_reload_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past sales that change category when the reloads replace the exported catalogue."""
+    before = staging.stg_products(_raw(spark, source_dir, "raw_products"), loaded_at=products.EXPORTED)
+    after = products.apply_product_reloads(before, product_reloads(spark, source_dir))
+    return products.catalogue_reload_impact(_plan(spark, source_dir, "stg_orders"), before, after)
+
+
+# Growth and audit.
+
+
+def monthly_growth_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and buyers gained, kept and lost each month."""
+    return growth.monthly_growth_drivers(warehouse(spark, source_dir).publish("customer_monthly_metrics"))
+
+
+def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month still buy, month by month."""
+    return growth.customer_cohort_retention(warehouse(spark, source_dir).publish("customer_monthly_metrics"))
+
+
+def source_cleaning_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What staging drops, repairs and supersedes; dropped rows are kept in quarantine tables."""
+    return audit.source_cleaning_audit(readers.read_sources(spark, source_dir), new_run_folder(spark, "audit"))
 
 
 # Reference SQL of the selective refresh's report.

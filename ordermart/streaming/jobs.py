@@ -25,6 +25,7 @@ from ordermart.plans.marts import (
     customer_monthly_metrics_cte,
     daily_sales_cte,
 )
+from ordermart.plans.products import RELOADED_PRODUCTS_CTES
 from ordermart.plans.refresh import Warehouse
 from ordermart.plans.sql import round_money_sql, with_ctes
 from ordermart.plans.staging import stg_orders_cte
@@ -377,20 +378,8 @@ DAILY_SALES_CORRECTED_SQL = with_ctes(
     "SELECT * FROM daily_sales",
 )
 
-_RELOADED_PRODUCTS_CTE = f"""reloads AS (
-  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY loaded_at DESC, product_name DESC,
-    category DESC, brand DESC, price DESC) AS rn
-  FROM (SELECT product_id, coalesce(product_name, '') AS product_name, coalesce(category, 'Uncategorized') AS category,
-          coalesce(brand, 'Generic') AS brand, loaded_at,
-          {round_money_sql("greatest(CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END, 0.01)")} AS price
-        FROM product_loads WHERE product_id IS NOT NULL)),
-stg_products AS (
-  SELECT product_id, product_name, category, brand, price FROM reloads WHERE rn = 1
-  UNION ALL
-  SELECT * FROM exported_products WHERE product_id NOT IN (SELECT product_id FROM reloads))"""
-
 INCREMENTAL_REFRESH_SQL = with_ctes(
-    [*ENRICHED_CTES[:2], ENRICHED_CTES[2].replace("stg_products AS", "exported_products AS"), _RELOADED_PRODUCTS_CTE]
+    [*ENRICHED_CTES[:2], *RELOADED_PRODUCTS_CTES]
     + _CORRECTED_CTES
     + [orders_enriched_cte("all_orders", "all_enriched"), customer_monthly_metrics_cte("all_enriched")],
     "SELECT * FROM customer_monthly_metrics",

@@ -8,7 +8,7 @@ sample with NULLs, repeated rows and repeated keys.
 import pytest
 
 from ordermart import jobs
-from ordermart.plans import columns, enrich, marts, quality, refresh, reports, staging
+from ordermart.plans import audit, columns, enrich, growth, marts, products, quality, refresh, reports, staging
 from ordermart.sources import readers
 from ordermart.streaming import grades, jobs as feed_jobs
 from ordermart.plans.sql import with_ctes
@@ -60,6 +60,10 @@ CASES = {
     "check_valid_email": (jobs.check_valid_email_job, quality.CHECK_VALID_EMAIL_SQL),
     "quality_report": (jobs.quality_report_job, quality.QUALITY_REPORT_SQL),
     "quality_report_table": (jobs.quality_report_table_job, quality.QUALITY_REPORT_TABLE_SQL),
+    "source_cleaning_audit": (jobs.source_cleaning_audit_job, audit.SOURCE_CLEANING_AUDIT_SQL),
+    "monthly_growth_drivers": (jobs.monthly_growth_drivers_job, growth.MONTHLY_GROWTH_DRIVERS_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention_job, growth.CUSTOMER_COHORT_RETENTION_SQL),
+    "catalogue_reload_impact": (jobs.catalogue_reload_impact_job, products.CATALOGUE_RELOAD_IMPACT_SQL),
     "full_refresh": (jobs.full_refresh_job, refresh.FULL_REFRESH_SQL),
     "selective_refresh": (jobs.selective_refresh_job, jobs.SELECTIVE_REFRESH_SQL),
     "order_feed_landing": (feed_jobs.order_feed_landing_job, feed_jobs.ORDER_FEED_LANDING_SQL),
