@@ -2,13 +2,15 @@
 
 `spark.read.schema(...)` alone fills a missing column with NULLs and may
 reinterpret a column of another type.  The raw exports feed every later
-table, so a drifted file must fail loudly: the file's own schema (footer
+table, so a drifted file must fail loudly: every file's own schema (footer
 metadata only, no data scan) is compared with the declared one first.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from pyspark.sql import types as T
 
 from ordermart import schemas
 
+#: Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 16
+
 RAW_TABLES = ("raw_regions", "raw_customers", "raw_products", "raw_orders")
 
 
@@ -48,9 +53,23 @@ def check_schema(found: T.StructType, declared: T.StructType, path: str) -> None
 
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet source with a declared schema, failing on drift."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    """Read one Parquet source, a file or a folder of files, with a declared schema, failing on drift in any file.
+
+    Spark reads each footer in a small job of its own, so a source may lie
+    wherever Spark can read it.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    files = [unquote(f) for f in rows.inputFiles()]
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(file).schema, schema, file)
+
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            list(pool.map(check, files))
+    else:
+        check_schema(spark.read.parquet(path).schema, schema, path)
+    return rows
 
 
 def source_path(source_dir: str, name: str) -> str:

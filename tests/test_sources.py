@@ -33,3 +33,14 @@ def test_wrong_type_fails(spark, scratch):
 def test_declared_schema_is_used(spark, sf0001):
     df = read_sources(spark, sf0001)["raw_orders"]
     assert df.schema.simpleString() == schemas.RAW_ORDERS.simpleString()
+
+
+@pytest.mark.parametrize("columns, problem", [("region_id string", "missing column region"), ("region_id string, region int", "region is int")])
+def test_drift_in_any_file_of_a_folder_fails(spark, scratch, columns, problem):
+    path = os.path.join(scratch, "regions of today.parquet")
+    for _ in range(3):
+        spark.createDataFrame([("a", "x")], schemas.RAW_REGIONS).coalesce(1).write.mode("append").parquet(path)
+    assert read_source(spark, path, schemas.RAW_REGIONS).count() == 3
+    spark.createDataFrame([("b", 1)[: columns.count(",") + 1]], columns).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match=problem):
+        read_source(spark, path, schemas.RAW_REGIONS)
