@@ -37,6 +37,20 @@ def _plan(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return Warehouse(spark, source_dir, new_run_folder(spark, "plan")).build(name)
 
 
+# What reports are built on. Stored first, the enriched orders are read in even
+# parts, whatever share of them one customer has, and are computed only once.
+ENRICHED = ("orders_enriched",)
+MONTHLY = ("orders_enriched", "customer_monthly_metrics")
+
+
+def _built(spark: SparkSession, source_dir: str, names) -> Warehouse:
+    """A new warehouse in which the named tables are stored, built in this order."""
+    tables = warehouse(spark, source_dir)
+    for name in names:
+        tables.publish(name)
+    return tables
+
+
 # Reading sources.
 
 
@@ -161,38 +175,38 @@ def sorted_table_roundtrip_job(spark, source_dir):
 
 def customer_monthly_metrics_job(spark, source_dir):
     """Per month and customer: orders, quantity, money, distinct items; written sorted."""
-    return warehouse(spark, source_dir).publish("customer_monthly_metrics")
+    return _built(spark, source_dir, ENRICHED).publish("customer_monthly_metrics")
 
 
 def daily_sales_job(spark, source_dir):
     """Per day, product and state: orders, quantity, money and distinct buyers; written sorted."""
-    return warehouse(spark, source_dir).publish("daily_sales")
+    return _built(spark, source_dir, ENRICHED).publish("daily_sales")
 
 
 def daily_sales_collapsed_job(spark, source_dir):
     """Daily sales folded over states on day and product, additive columns only."""
-    return marts.daily_sales_collapsed(_plan(spark, source_dir, "daily_sales"))
+    return marts.daily_sales_collapsed(_built(spark, source_dir, ENRICHED).build("daily_sales"))
 
 
 def daily_sales_engine_merge_job(spark, source_dir):
     """Daily sales as a summing merge on day and product would leave them."""
-    return marts.daily_sales_engine_merge(_plan(spark, source_dir, "daily_sales"))
+    return marts.daily_sales_engine_merge(_built(spark, source_dir, ENRICHED).build("daily_sales"))
 
 
 def customer_lifetime_value_job(spark, source_dir):
     """The flagship: lifetime value, segment and churn status per customer."""
-    return warehouse(spark, source_dir).publish("customer_lifetime_value")
+    return _built(spark, source_dir, MONTHLY).publish("customer_lifetime_value")
 
 
 def monthly_sales_summary_job(spark, source_dir):
     """Monthly totals, margin, revenue per customer and growth, newest first."""
-    stored = warehouse(spark, source_dir).publish("monthly_sales_summary")
+    stored = _built(spark, source_dir, MONTHLY).publish("monthly_sales_summary")
     return stored.orderBy(F.col("year_month").desc())
 
 
 def distinct_counts_job(spark, source_dir):
     """Exact distinct products, categories and buyers per month."""
-    return reports.distinct_counts(_plan(spark, source_dir, "orders_enriched"))
+    return reports.distinct_counts(_built(spark, source_dir, ENRICHED).table("orders_enriched"))
 
 
 def revenue_reconciliation_job(spark, source_dir):
@@ -234,62 +248,62 @@ def repeat_customer_impact_job(spark, source_dir):
 
 def segment_status_matrix_job(spark, source_dir):
     """Customers and revenue per value segment and churn status."""
-    return reports.segment_status_matrix(_plan(spark, source_dir, "customer_lifetime_value"))
+    return reports.segment_status_matrix(_built(spark, source_dir, MONTHLY).build("customer_lifetime_value"))
 
 
 def at_risk_valuable_customers_job(spark, source_dir):
     """VIP and High Value customers who are At Risk or Churned: the win-back list."""
-    return reports.at_risk_valuable_customers(_plan(spark, source_dir, "customer_lifetime_value"))
+    return reports.at_risk_valuable_customers(_built(spark, source_dir, MONTHLY).build("customer_lifetime_value"))
 
 
 def state_monthly_revenue_job(spark, source_dir):
     """Monthly orders, revenue and buyers per customer state."""
-    return reports.state_monthly_revenue(_plan(spark, source_dir, "orders_enriched"))
+    return reports.state_monthly_revenue(_built(spark, source_dir, ENRICHED).table("orders_enriched"))
 
 
 def category_monthly_revenue_job(spark, source_dir):
     """Monthly orders, quantity, revenue and profit per product category."""
-    return reports.category_monthly_revenue(_plan(spark, source_dir, "orders_enriched"))
+    return reports.category_monthly_revenue(_built(spark, source_dir, ENRICHED).table("orders_enriched"))
 
 
 def customer_segment_job(spark, source_dir):
     """Value segment of each buying customer."""
-    return reports.customer_segment(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.customer_segment(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 def customer_tenure_job(spark, source_dir):
     """Inclusive month span between each customer's first and last purchase."""
-    return reports.customer_tenure(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.customer_tenure(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 def customer_recency_job(spark, source_dir):
     """Months from each customer's last purchase to the latest month in the data."""
-    return reports.customer_recency(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.customer_recency(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 def churn_status_job(spark, source_dir):
     """Active, At Risk or Churned for each buying customer."""
-    return reports.churn_status_report(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.churn_status_report(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 def profit_margin_job(spark, source_dir):
     """Monthly profit margin percent."""
-    return reports.profit_margin(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.profit_margin(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 def revenue_per_customer_job(spark, source_dir):
     """Monthly revenue per buying customer."""
-    return reports.revenue_per_customer_report(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.revenue_per_customer_report(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 def revenue_growth_job(spark, source_dir):
     """Month-over-month revenue growth against the previous month with orders."""
-    return reports.revenue_growth(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.revenue_growth(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 def customer_growth_job(spark, source_dir):
     """Month-over-month growth in buying customers against the previous month with orders."""
-    return reports.customer_growth(_plan(spark, source_dir, "customer_monthly_metrics"))
+    return reports.customer_growth(_built(spark, source_dir, MONTHLY).table("customer_monthly_metrics"))
 
 
 # Approximate distinct counts.
@@ -297,17 +311,17 @@ def customer_growth_job(spark, source_dir):
 
 def daily_unique_buyers_approx_job(spark, source_dir):
     """Estimated distinct buyers per day, product and state."""
-    return approx.daily_unique_buyers_approx(_plan(spark, source_dir, "orders_enriched"))
+    return approx.daily_unique_buyers_approx(_built(spark, source_dir, ENRICHED).table("orders_enriched"))
 
 
 def monthly_unique_customers_approx_job(spark, source_dir):
     """Estimated buying customers per month."""
-    return approx.monthly_unique_customers_approx(_plan(spark, source_dir, "orders_enriched"))
+    return approx.monthly_unique_customers_approx(_built(spark, source_dir, ENRICHED).table("orders_enriched"))
 
 
 def customer_monthly_metrics_approx_job(spark, source_dir):
     """Monthly customer metrics with estimated distinct products and categories."""
-    return approx.customer_monthly_metrics_approx(_plan(spark, source_dir, "orders_enriched"))
+    return approx.customer_monthly_metrics_approx(_built(spark, source_dir, ENRICHED).table("orders_enriched"))
 
 
 # Data checks.
@@ -399,12 +413,12 @@ def catalogue_reload_impact_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def monthly_growth_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and buyers gained, kept and lost each month."""
-    return growth.monthly_growth_drivers(warehouse(spark, source_dir).publish("customer_monthly_metrics"))
+    return growth.monthly_growth_drivers(_built(spark, source_dir, ENRICHED).publish("customer_monthly_metrics"))
 
 
 def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers of each first-purchase month still buy, month by month."""
-    return growth.customer_cohort_retention(warehouse(spark, source_dir).publish("customer_monthly_metrics"))
+    return growth.customer_cohort_retention(_built(spark, source_dir, ENRICHED).publish("customer_monthly_metrics"))
 
 
 def source_cleaning_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
