@@ -38,9 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from sentencepiece import SentencePieceProcessor
 
-from ordermart.llm.chat import slices
 from ordermart.llm.scratch import stored
 from ordermart.llm.tokens import PlainTokenizer, plain_tokenizer, tokenizer_file
+from ordermart.llm.words import slices
 
 #: Characters of text in a block, about, and characters that are read at a time.
 BLOCK, SLICE = 8 << 20, 1 << 19

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.tokens import PlainTokenizer, plain_tokenizer, tokenizer_file
+from ordermart.llm.words import slices
 
 #: How the marks are written as text; their ids follow the vocabulary's in this order.
 MARKS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
@@ -55,13 +55,6 @@ def assemble(roles: list[str], texts: list[str], tokenizer: PlainTokenizer, lear
     return ids.astype(np.int32), np.cumsum(changes[:-1]) > 0, bounds[::5]
 
 
-def slices(lengths: np.ndarray, most: int = SLICE) -> Iterator[slice]:
-    """Consecutive rows of about `most` characters in all; a longer one alone."""
-    groups = np.cumsum(lengths) // most
-    cuts = np.append(0, np.flatnonzero(np.diff(groups)) + 1).tolist() if len(lengths) else []
-    yield from map(slice, cuts, [*cuts[1:], len(lengths)])
-
-
 def format_turns(turns: DataFrame, path: str, learned: str = LEARNED) -> DataFrame:
     """`conv_id`, `turn`, `ids` and `loss_mask` of each turn (conv_id, turn, role, text)."""
     types = dict(turns.dtypes)
@@ -70,7 +63,7 @@ def format_turns(turns: DataFrame, path: str, learned: str = LEARNED) -> DataFra
         tokenizer = plain_tokenizer(path)
         for batch in batches:
             roles, texts = (batch[c].fill_null("").to_pylist() for c in ("role", "text"))
-            for part in slices(np.array([len(t) for t in texts])):
+            for part in slices(np.array([len(t) for t in texts]), SLICE):
                 ids, mask, bounds = assemble(roles[part], texts[part], tokenizer, learned)
                 offsets = pa.array(bounds, pa.int32())
                 rows = batch.slice(part.start, part.stop - part.start)

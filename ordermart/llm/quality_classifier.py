@@ -40,12 +40,14 @@ def structure(texts: pa.Array, words: np.ndarray, bounds: np.ndarray) -> np.ndar
         table[list(members)] = True
         columns.append(_row_counts(table[data], offsets) / np.maximum(n_bytes, 1))
     rows = np.repeat(np.arange(len(n_words)), n_words).astype(np.uint64)
+    left = np.repeat(bounds[1:], n_words) - np.arange(len(words))  # words from here to the text's end
     for n in (1, 3):
-        # A text's share of words, or word triples, that occur in it before.
-        grams = ngram_hashes(words, n) + rows[: max(0, len(words) - n + 1)] * np.uint64(0x9E3779B97F4A7C15)
-        first = np.zeros(len(words), bool)
-        first[np.unique(grams, return_index=True)[1]] = True
-        columns.append(1 - _row_counts(first, bounds) / np.maximum(n_words, 1))
+        # A text's share of words that are, or begin a triple that is, in it before.
+        whole = np.flatnonzero(left >= n)
+        grams = ngram_hashes(words, n)[whole] + rows[whole] * np.uint64(0x9E3779B97F4A7C15)
+        repeated = left >= n
+        repeated[whole[np.unique(grams, return_index=True)[1]]] = False
+        columns.append(_row_counts(repeated, bounds) / np.maximum(n_words, 1))
     columns.append(np.minimum(1, n_bytes / np.maximum(n_words, 1) / 32))
     columns.append(np.minimum(1, np.log2(n_words + 1) / 20))
     return np.stack(columns, 1)

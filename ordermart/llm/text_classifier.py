@@ -8,15 +8,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.factorization import FactorizationMachine, fit
+from ordermart.llm.words import slices
 
 #: Maps a text column to feature ids below a fixed number, and the n + 1 bounds of each text's ids.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+#: Bytes of text whose features are computed at a time; a longer text is taken alone.
+SLICE = 1 << 20
+
+
+def parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that memory follows the bytes of their texts and not their rows."""
+    for batch in batches:
+        for part in slices(pc.binary_length(batch[text]).fill_null(0).to_numpy(zero_copy_only=False), SLICE):
+            yield batch.slice(part.start, part.stop - part.start)
+
+
 def distinct_per_row(ids: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's ids once, sorted; ids are below `size`."""
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -59,7 +72,7 @@ def train(sample: DataFrame, features: Features, size: int, terms: int) -> TextC
     differs most between the labels, in standard errors, enter the machine."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, "text"):
             ids, bounds = features(batch.column(0))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([lists, batch.column(1).cast(pa.int32())], ["ids", "label"])
@@ -88,7 +101,7 @@ def score_documents(docs: DataFrame, model: TextClassifier) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.scores(batch.column(1)))], ["doc_id", "score"])
 
     schema = docs.select("doc_id", F.lit(0.0).alias("score")).schema

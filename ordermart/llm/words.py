@@ -8,6 +8,8 @@ so with a chance of about 2**-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -94,3 +96,10 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         out = mix(out) + words[k : len(words) - n + 1 + k]
     return mix(out)
+
+
+def slices(lengths: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive rows whose lengths add up to less than `most` besides the first one."""
+    groups = np.cumsum(lengths) // most
+    cuts = np.append(0, np.flatnonzero(np.diff(groups)) + 1).tolist() if len(lengths) else []
+    yield from map(slice, cuts, [*cuts[1:], len(lengths)])
