@@ -6,10 +6,12 @@
    is similar to none. Of the others, the rarest tokens become signatures: a
    rare token alone, frequent tokens of one class in pairs, and as many as it
    takes for similar sets to have a signature in common.
-3. Sets with a common signature are compared: first each with its neighbour in
-   a random order, which connects most large groups with few comparisons, then
-   all that are still in different components. A parity sketch rules out most
-   pairs exactly; the others are verified on the whole texts.
+3. Of the sets that are left, the tokens that only one has are counted. They and
+   a parity sketch of the others bound how far two sets are apart, so closely
+   that few pairs pass which aren't similar. Those are verified on whole texts.
+4. Sets with a common signature are compared: first all with the one that has
+   the fewest tokens of its own, which connects a large group of near copies
+   with one comparison each, then those still in different components.
 
 Texts with equal sets are joined as one, so copies cost nothing. Null texts and
 texts without words have an empty set and link with nothing. Rows without an
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
@@ -86,11 +88,11 @@ def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     places = (np.concatenate([np.empty(0, np.uint64), *sets]) >> np.uint64(20)) % np.uint64(bits)
     odd = np.bincount(rows * bits + places.astype(np.int64), minlength=len(sets) * bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), SKETCH)
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).reshape(len(sets), SKETCH)
 
 
 def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, size, node (a hash of the whole set), prefix and sketch of every row."""
+    """doc_id, version (a hash of the text), size, node (a hash of the whole set), prefix and sketch of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,12 +105,13 @@ def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ends = np.append(0, np.cumsum([len(p) for p in prefixes]))
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64)))
                 sketch = pa.FixedSizeListArray.from_arrays(pa.array(_sketches(sets).ravel()), SKETCH).cast(pa.list_(pa.int64()))
-                columns = [part.column(0), pa.array(sizes), pa.array(mix(nodes).view(np.int64)), lists, sketch]
+                columns = [part.column(0), part.column(2), pa.array(sizes), pa.array(mix(nodes).view(np.int64)), lists, sketch]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     long, longs = F.lit(0).cast("long"), F.array(F.lit(0).cast("long"))
-    schema = docs.select("doc_id", long.alias("size"), long.alias("node"), longs.alias("prefix"), longs.alias("sketch")).schema
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    schema = rows.select("doc_id", "version", long.alias("size"), long.alias("node"), longs.alias("prefix"), longs.alias("sketch")).schema
+    return rows.mapInArrow(run, schema)
 
 
 def _signed(sets: DataFrame, percent: int) -> DataFrame:
@@ -134,9 +137,37 @@ def _signed(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _lone_tokens(texts: DataFrame, n: int) -> DataFrame:
+    """node, lone (tokens that no other text of `texts` has) and their parity sketch, where there are any."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                sets = shingle_sets(part.column(1), n)
+                nodes = np.repeat(part.column(0).to_numpy(), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "token"])
+
+    owned = texts.select("node", "text").mapInArrow(tokens, "node long, token long").groupBy("token")
+    lone = owned.agg(F.count("*").alias("texts"), F.min("node").alias("node")).where("texts = 1")
+    place = F.pmod(F.shiftrightunsigned("token", 20), F.lit(64 * SKETCH))
+    words = [F.bit_xor(F.expr(f"if(place div 64 = {i}, shiftleft(1L, int(place % 64)), 0L)")) for i in range(SKETCH)]
+    return lone.withColumn("place", place).groupBy("node").agg(F.count("*").alias("lone"), F.array(*words).alias("lone_sketch"))
+
+
+def _profiles(signed: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """`signed` with lone tokens counted and taken out of the sketch, less the sets that have too many of them."""
+    lone = F.coalesce("lone", F.lit(0))
+    shared = F.when(F.col("lone").isNull(), F.col("sketch")).otherwise(F.zip_with("sketch", "lone_sketch", lambda x, y: x.bitwiseXOR(y)))
+    found = signed.join(_lone_tokens(texts, n), "node", "left").where(100 * (F.col("size") - lone) >= percent * F.col("size"))
+    rank = F.shiftleft(lone, 40).bitwiseOR(F.shiftrightunsigned(F.xxhash64("node"), 24))
+    return found.select("node", "size", lone.alias("lone"), shared.alias("sketch"), rank.alias("rank"), "signatures")
+
+
 def _may_link(percent: int, a: str, b: str) -> Column:
-    """Whether sizes and parity sketches leave room for the wanted overlap."""
-    apart = sum((F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    """Whether sizes, lone tokens and parity sketches leave room for the wanted overlap."""
+    differ = (F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH))
+    apart = sum(differ, F.col(f"{a}.lone") + F.col(f"{b}.lone"))
     sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
     fits = 100 * F.least(f"{a}.size", f"{b}.size") >= percent * F.greatest(f"{a}.size", f"{b}.size")
     return fits & ((100 + percent) * apart <= (100 - percent) * sizes)
@@ -167,21 +198,26 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     least `percent`; component_id is the smallest doc_id that links reach.
     """
     sets = stored(_sets(docs, n, percent), "shingles")
-    signed = stored(_signed(sets, percent), "signatures")
-    owners = sets.where("doc_id IS NOT NULL AND size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    signed = stored(_signed(sets.where("doc_id IS NOT NULL"), percent), "signatures")
+    owners = sets.where("doc_id IS NOT NULL AND size > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version")
+    )
     wanted = signed.select("node").join(owners, "node")
-    texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text"), "texts")
-
-    by = signed.select(F.explode("signatures").alias("signature"), F.struct("node", "size", "sketch").alias("a"))
-    order = Window.partitionBy("signature").orderBy(F.xxhash64("a.node", F.col("signature") % 4))
-    neighbours = by.withColumn("b", F.lead("a").over(order)).where(_may_link(percent, "a", "b"))
-    pair = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    tried = stored(neighbours.select(*pair).distinct(), "pairs")
-    links = stored(_verified(tried, texts, n, percent), "links")
+    versions = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    texts = stored(versions.join(wanted, ["doc_id", "version"]).dropDuplicates(["node"]).select("node", "text"), "texts")
+    profiles = stored(_profiles(signed, texts, n, percent), "profiles")
+
+    by = profiles.select(F.explode("signatures").alias("signature"), "node", "rank")
+    centres = by.groupBy("signature").agg(F.min("rank").alias("centre"))
+    near = by.join(centres, "signature").where("rank <> centre").select("node", "centre").distinct()
+    one, other = profiles.drop("signatures").alias("a"), profiles.drop("signatures").alias("b")
+    near = near.join(one, F.col("a.node") == near["node"]).join(other, F.col("b.rank") == F.col("centre"))
+    near = near.where(_may_link(percent, "a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    links = stored(_verified(near, texts, n, percent), "links")
 
     roots = connected_components(links)
-    placed = signed.join(roots, "node", "left").select(
-        F.explode("signatures").alias("signature"), "node", "size", "sketch", F.coalesce("root", "node").alias("root")
+    placed = profiles.join(roots, "node", "left").select(
+        F.explode("signatures").alias("signature"), "node", "size", "lone", "sketch", F.coalesce("root", "node").alias("root")
     )
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     open_ = stored(placed.join(split.select("signature"), "signature"), "open")
@@ -192,7 +228,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         & (F.col("a.root") != F.col("b.root"))
         & _may_link(percent, "a", "b"),
     )
-    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     roots = connected_components(links.union(_verified(rest, texts, n, percent)))
 
     members = owners.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
@@ -208,7 +244,10 @@ def document_components(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` without those that are similar to one with a smaller id, in one step or several."""
+    """`docs` without those that are similar to one with a smaller id, in one step or several.
+
+    Rows that share an id go or stay together.
+    """
     groups = similar_documents(docs, n, percent)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

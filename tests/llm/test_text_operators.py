@@ -96,6 +96,32 @@ def test_similarity_join_matches_all_pairs(docs, texts, n, percent):
     assert kept.columns == docs.columns and 7 not in {r.doc_id for r in kept.collect()}
 
 
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_similarity_join_of_large_groups_matches_all_pairs(spark, n, percent):
+    base, passage = prose(70, 150).split(), prose(71, 60)
+    made = {}
+    for k in range(160):  # near copies with up to five changed words, many just too far apart
+        copy = list(base)
+        for edit in range(k % 6):
+            copy[(37 * k + 29 * edit) % len(copy)] = f"changed{k}x{edit}"
+        made[k] = " ".join(copy)
+        made[1000 + k] = f"{prose(2000 + k, 90)} {passage}"
+    rows = [*made.items(), (None, made[0]), (7, "another text of an id given twice " + prose(72, 40))]
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), n, percent)
+
+    sets = {i: {tuple(w[k : k + n]) for k in range(len(w) - n + 1)} for i, w in ((i, t.split()) for i, t in made.items())}
+    component = {i: i for i in sets}
+    for i in sets:
+        for j in sets:
+            if i < j and component[i] != component[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = {k: low if c == high else c for k, c in component.items()}
+    assert 1 < len({component[i] for i in range(160)}) < 160
+    expected = {(i, len(s), component[i]) for i, s in sets.items()}
+    found = {tuple(r) for r in found.collect()}
+    assert expected <= found and len(found - expected) == 2
+
+
 def test_secret_spans_match_regular_expressions(docs):
     for r in secrets.find_secrets(docs).join(docs, "doc_id").select("text", "spans").collect():
         want = []
