@@ -32,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from ordermart.llm.scratch import stored
 
@@ -43,6 +44,8 @@ QUERY_TERMS, NEIGHBOURS = 24, 16
 #: Rarest shared terms by which documents are sorted into shards.
 ROUTE_TERMS = 4
 K1, B = 1.2, 0.75
+#: Characters without a cut that the splitting expression takes; it runs out of stack on about a million spaces.
+LONGEST = 1 << 16
 
 
 #: How the tokenizer splits a text before it merges bytes, and its one special token.
@@ -55,7 +58,8 @@ class WordwiseTokenizer:
 
     Such a vocabulary never joins a character other than white space with a
     space behind it. So a text is cut there, and each distinct part is encoded
-    only once.
+    only once. Parts that are too long for the splitting expression are encoded
+    from the same vocabulary's .json file beside the rank file.
     """
 
     _runs = re.compile(r"\s ")
@@ -65,6 +69,7 @@ class WordwiseTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.fallback = os.path.splitext(path)[0] + ".json"
         self.known: dict[str, bytes] = {}
 
     def parts(self, text: str) -> list[str]:
@@ -85,9 +90,16 @@ class WordwiseTokenizer:
         return [np.frombuffer(self._ids(h) + b"".join(map(look, t)), "<u4") for h, t in zip(heads, tails)]
 
     def _ids(self, part: str) -> bytes:
+        if len(part) > LONGEST:
+            return array("I", _whole_file(self.fallback).encode(part, add_special_tokens=False).ids).tobytes()
         return array("I", self.encoding.encode(part, allowed_special="all")).tobytes()
 
 
+@cache
+def _whole_file(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @cache
 def wordwise_tokenizer(path: str) -> WordwiseTokenizer:
     """One tokenizer for all tasks of a Python process, so that they share what it remembers."""

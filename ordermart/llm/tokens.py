@@ -8,10 +8,7 @@ from functools import cache
 
 from tokenizers import Tokenizer
 
-from ordermart.llm.packing import WordwiseTokenizer
-
-#: Characters without a cut that the splitting expression takes; it runs out of stack on about a million spaces.
-LONGEST = 1 << 16
+from ordermart.llm.packing import LONGEST, WordwiseTokenizer
 
 
 class PlainTokenizer(WordwiseTokenizer):
@@ -25,7 +22,6 @@ class PlainTokenizer(WordwiseTokenizer):
         super().__init__(path)
         self.size = self.encoding.n_vocab
         self.bytes = [self._bytes(i) for i in range(self.size)]
-        self.fallback = os.path.splitext(path)[0] + ".json"
 
     def _bytes(self, i: int) -> bytes:
         try:
