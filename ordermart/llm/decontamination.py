@@ -3,8 +3,8 @@
 An item that occurs with at most e edits shares most of its character q-grams
 with the document, all near one diagonal (place in the document less place in
 the item). So shared q-grams are counted in overlapping bands of diagonals,
-bands that reach the q-gram lemma's bound are kept, and a banded alignment
-finds the edits there. Letter case and the amount of white space don't count.
+bands that reach the q-gram lemma's bound are kept, and one alignment over each
+stretch of such bands finds all copies there. Letter case and the amount of white space don't count.
 
 Documents are read once, without a shuffle; the benchmark is broadcast in
 blocks of bounded size. Null and empty texts hold nothing. Items shorter than
@@ -36,6 +36,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LOWER[SPACE] = 32
 _TABLE_BITS = 22
+#: Shared q-grams counted at a time; repeated characters have very many.
+HITS_AT_ONCE = 1 << 21
 
 
 def _characters(data: np.ndarray) -> str:
@@ -112,34 +114,59 @@ class BenchmarkIndex:
         each = last - first
         if each.sum() < self.least:
             return []
-        hits = np.repeat(first - np.append(0, np.cumsum(each)[:-1]), each) + np.arange(each.sum())
-        item = self.item[hits]
-        diagonal = np.repeat(at, each) - self.place[hits]
         # Each diagonal lies in two bands, so that some band holds all within the edit budget.
         half = 2 * self.edits + 1
-        band = (diagonal - diagonal.min()) // half
+        offset = int(self.place.max())
+        width = (len(data) + offset) // half + 2
+        tallies = []
+        parts = np.searchsorted(np.cumsum(each), np.arange(HITS_AT_ONCE, each.sum(), HITS_AT_ONCE))
+        for start, n, x in zip(*(np.split(v, parts) for v in (first, each, at))):
+            hits = np.repeat(start - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum()) if len(n) else n
+            key = self.item[hits] * width + (np.repeat(x, n) - self.place[hits] + offset) // half
+            tallies.append(tally(key))
+        keys, place = np.unique(np.concatenate([k + more for k, _ in tallies for more in (0, 1)]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([n for _, n in tallies for _ in (0, 1)]))
+        keys = keys[counts >= self.wanted[keys // width]]
         found: set[tuple[int, int, int, int]] = set()
-        width = int(band.max()) + 2
-        keys, counts = np.unique(np.concatenate([item * width + band, item * width + band + 1]), return_counts=True)
-        for key in keys[counts >= self.wanted[keys // width]].tolist():
-            k, b = divmod(key, width)
-            text = self.items[k][1]
-            low = max(0, int(diagonal.min()) + (b - 1) * half - self.edits)
-            allowed = edits_allowed(len(text))
-            regions = [(low, min(len(data), low + len(text) + 2 * half + 2 * self.edits))]
-            while regions:
-                a, b = regions.pop()
-                if b - a < len(text) - allowed:
-                    continue
-                edits, length = align(text, data[a:b], free_start=True)
-                if edits <= allowed:
-                    end = a + length
-                    start = end - align(text[::-1], data[a:end][::-1], free_start=False)[1]
-                    found.add((k, start, end, edits))
-                    regions += [(a, start), (end, b)]
+        for stretch in np.split(keys, np.flatnonzero((np.diff(keys) > 1) | (np.diff(keys // width) > 0)) + 1):
+            if len(stretch):
+                k, b = divmod(int(stretch[0]), width)
+                text = self.items[k][1]
+                low = max(0, (b - 1) * half - offset - self.edits)
+                high = (b + len(stretch)) * half - offset + len(text) + self.edits
+                found.update((k, *span) for span in copies(text, data[low:high], low))
         return without_overlaps(found)
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and how often each occurs; keys close together are counted without sorting."""
+    low = int(keys.min(initial=1 << 62))
+    if int(keys.max(initial=0)) - low > 4 * len(keys):
+        return np.unique(keys, return_counts=True)
+    counts = np.bincount(keys - low)
+    found = np.flatnonzero(counts)
+    return found + low, counts[found]
+
+
+def copies(item: np.ndarray, region: np.ndarray, at: int) -> Iterator[tuple[int, int, int]]:
+    """(start, end, edits) of the copies of `item` in `region`, which begins at `at`; those with the fewest edits first."""
+    allowed = edits_allowed(len(item))
+    edits = edit_row(item, region, free_start=True)
+    ends = np.flatnonzero(edits <= allowed)
+    free = np.ones(len(region) + 1, bool)
+    taken = np.zeros(len(region), bool)
+    for end in ends[np.argsort(edits[ends], kind="stable")].tolist():
+        if free[end]:
+            low = max(0, end - len(item) - allowed)
+            low += int(np.flatnonzero(np.append(True, taken[low:end]))[-1])
+            row = edit_row(item[::-1], region[low:end][::-1], free_start=False)
+            start = end - int(row.argmin())
+            if row.min() <= allowed:
+                yield at + start, at + end, int(row.min())
+                taken[start:end] = True
+                free[start + 1 : end + len(item) - allowed] = False
+
+
 def without_overlaps(spans: set[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
     """Of (item, start, end, edits) that overlap for one item, those with the fewest edits."""
     kept: list[tuple[int, int, int, int]] = []
@@ -151,19 +178,19 @@ def without_overlaps(spans: set[tuple[int, int, int, int]]) -> list[tuple[int, i
     return kept
 
 
-def align(item: np.ndarray, region: np.ndarray, free_start: bool) -> tuple[int, int]:
-    """Fewest edits that turn `item` into a part of `region`, and where that part ends.
+def edit_row(item: np.ndarray, region: np.ndarray, free_start: bool) -> np.ndarray:
+    """For each end in `region`, the fewest edits that turn `item` into a part that ends there.
 
-    With `free_start` the part may begin anywhere, else it begins at 0. The
-    region is one band wide, so each row of the table is one numpy step.
+    With `free_start` the part may begin anywhere, else it begins at 0.
     """
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(steps), int) if free_start else steps.copy()
+    steps = np.arange(len(region) + 1, dtype=np.int32)
+    row = np.zeros(len(steps), np.int32) if free_start else steps.copy()
     for k, byte in enumerate(item):
-        step = np.minimum(row[1:] + 1, row[:-1] + (region != byte))
-        row = np.minimum.accumulate(np.append(k + 1, step) - steps) + steps
-    end = int(row.argmin())
-    return int(row[end]), end
+        step = np.empty_like(row)
+        step[0] = k + 1
+        np.minimum(row[1:] + 1, row[:-1] + (region != byte), out=step[1:])
+        row = np.minimum.accumulate(step - steps) + steps
+    return row
 
 
 def _leaks(texts: pa.Array, index: BenchmarkIndex) -> Iterator[tuple[int, int, int, int, int]]:

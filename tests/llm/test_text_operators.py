@@ -149,6 +149,11 @@ def test_packing_holds_each_token_once(docs, texts):
     assert sorted(ends.values())[1:] == [packing.WINDOW] * (len(ends) - 1)
 
 
+def test_white_space_of_any_length_is_encoded():
+    found = packing.wordwise_tokenizer(packing.default_tokenizer()).encode(["x" + " " * 1_200_000 + "y", "x  y"])
+    assert len(found[0]) == 1_200_001 and found[0][0] == found[1][0] and found[0][-1] == found[1][-1]
+
+
 def test_packing_brings_related_documents_of_all_partitions_together(spark, monkeypatch):
     random = np.random.default_rng(4)
     # Numbers made up for the test stand for each topic's own terms.
@@ -233,6 +238,28 @@ def test_every_copy_of_an_item_in_a_document_is_found(spark):
     assert found == [(8, 0, 0), (8, len(short) + 1, 0), (8, third, 1), (9, text.index(long), 0)]
 
 
+def test_leaks_match_the_alignment_of_every_place():
+    random = np.random.default_rng(5)
+    items = [prose(60 + k, 12) + " " + "-" * (40 * k) + " end" for k in range(4)]
+    index = decontamination.BenchmarkIndex(list(enumerate(items)))
+    for trial in range(40):
+        copy = list(items[trial % 4])
+        for _ in range(random.integers(0, 9)):
+            copy[random.integers(len(copy))] = random.choice(["", "q", "--"])
+        text = f"{prose(trial, 30)} {'-' * random.integers(300)} {''.join(copy)} {prose(trial + 99, 30)}"
+        data, _ = decontamination.plain(np.frombuffer(text.encode(), np.uint8))
+        found = {k: edits for k, _, _, edits in index.find(data)}
+        for k, item in index.items:
+            fewest = int(decontamination.edit_row(item, data, free_start=True).min())
+            assert found.get(k) == (fewest if fewest <= decontamination.edits_allowed(len(item)) else None)
+
+
+def test_long_runs_of_one_character_are_searched_in_parts():
+    index = decontamination.BenchmarkIndex([(1, prose(3, 15) + "-" * 200)])
+    data, _ = decontamination.plain(np.frombuffer(("-" * 200_000 + prose(3, 15) + "-" * 100_000).encode(), np.uint8))
+    assert index.find(data) == [(0, 200_000, 200_000 + len(index.items[0][1]), 0)]
+
+
 def test_shards_are_even_and_copies_stay_together(spark):
     rows = [(i, f"text {i % 400} " * 20) for i in range(1200)] + [(5000 + i, "hot " * 60) for i in range(600)] + [(None, None)]
     got = sharding.document_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
