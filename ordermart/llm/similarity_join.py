@@ -167,10 +167,11 @@ def _profiles(signed: DataFrame, texts: DataFrame, n: int, percent: int) -> Data
 def _may_link(percent: int, a: str, b: str) -> Column:
     """Whether sizes, lone tokens and parity sketches leave room for the wanted overlap."""
     differ = (F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH))
-    apart = sum(differ, F.col(f"{a}.lone") + F.col(f"{b}.lone"))
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    lone = F.col(f"{a}.lone") + F.col(f"{b}.lone")
+    room = (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
     fits = 100 * F.least(f"{a}.size", f"{b}.size") >= percent * F.greatest(f"{a}.size", f"{b}.size")
-    return fits & ((100 + percent) * apart <= (100 - percent) * sizes)
+    # The sketches are only looked at where the cheaper conditions hold.
+    return fits & ((100 + percent) * lone <= room) & ((100 + percent) * sum(differ, lone) <= room)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
