@@ -218,14 +218,16 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     roots = connected_components(links)
     placed = profiles.join(roots, "node", "left").select(
-        F.explode("signatures").alias("signature"), "node", "size", "lone", "sketch", F.coalesce("root", "node").alias("root")
+        F.explode("signatures").alias("signature"), "node", "rank", "size", "lone", "sketch", F.coalesce("root", "node").alias("root")
     )
-    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_ = stored(placed.join(split.select("signature"), "signature"), "open")
-    rest = open_.alias("a").join(
+    # Two sets of different components are never both in that of the centre, so one side leaves it out.
+    ends = F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("root", "rank").alias("main")
+    split = placed.groupBy("signature").agg(*ends).where("low <> high")
+    open_ = stored(placed.join(split.select("signature", "main"), "signature"), "open")
+    rest = open_.where("root <> main").alias("a").join(
         open_.alias("b"),
         (F.col("a.signature") == F.col("b.signature"))
-        & (F.col("a.node") < F.col("b.node"))
+        & ((F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
         & (F.col("a.root") != F.col("b.root"))
         & _may_link(percent, "a", "b"),
     )
