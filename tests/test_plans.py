@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, filters and columns pushed down."""
 
+import pytest
+
 from ordermart import jobs
 from ordermart.plans.refresh import TABLE_ORDER, Warehouse
 
@@ -37,3 +39,23 @@ def test_dedupe_aggregates_before_the_shuffle(spark, sf0001, scratch):
     text = plan_text(Warehouse(spark, sf0001, scratch).build("stg_orders"))
     assert "partial_max" in text
     assert "Window" not in text
+
+
+def _between_lookup_and_grouping(df):
+    """Plan lines from the last lookup up to the first aggregate over it."""
+    lines = plan_text(df).splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    group = max(i for i, line in enumerate(lines[:join]) if "Aggregate(" in line)
+    return lines[group:join]
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_sales_deal_out_the_orders_of_a_customer(spark, sf0001, scratch, no_broadcast):
+    plan = Warehouse(spark, sf0001, scratch).build("daily_sales")
+    assert any("Exchange rangepartitioning(order_date" in line for line in _between_lookup_and_grouping(plan))
