@@ -59,3 +59,11 @@ def no_broadcast(spark):
 def test_daily_sales_deal_out_the_orders_of_a_customer(spark, sf0001, scratch, no_broadcast):
     plan = Warehouse(spark, sf0001, scratch).build("daily_sales")
     assert any("Exchange rangepartitioning(order_date" in line for line in _between_lookup_and_grouping(plan))
+
+
+def test_monthly_metrics_move_each_order_once(spark, sf0001, scratch, no_broadcast):
+    plan = Warehouse(spark, sf0001, scratch).build("customer_monthly_metrics")
+    assert any("Exchange rangepartitioning(year_month" in line for line in _between_lookup_and_grouping(plan))
+    text = plan_text(plan)
+    assert "Expand" not in text
+    assert "Exchange" not in text[: text.index("Exchange rangepartitioning(year_month")]
