@@ -225,6 +225,23 @@ def test_update_daily_sales_backfill_then_batch(spark, sf0001, tmp_path):
     assert difference(again.toPandas(), want) is None
 
 
+def test_a_batch_is_joined_in_as_many_tasks_as_other_shuffles(spark, sf0001, tmp_path):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        batch = spark.read.parquet(f"{sf0001}/order_feed.parquet")
+        enriched = FeedRun(spark, sf0001, root=str(tmp_path / "run")).enrich(batch)
+        assert enriched.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_dimensions_are_not_shuffled_per_batch(spark, sf0001, tmp_path):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
