@@ -67,3 +67,10 @@ def test_monthly_metrics_move_each_order_once(spark, sf0001, scratch, no_broadca
     text = plan_text(plan)
     assert "Expand" not in text
     assert "Exchange" not in text[: text.index("Exchange rangepartitioning(year_month")]
+
+
+def test_enriched_orders_are_written_without_shuffling_derived_columns(spark, sf0001, scratch, no_broadcast):
+    plan = Warehouse(spark, sf0001, scratch).build("orders_enriched", in_ranges=True)
+    text = plan_text(plan)
+    assert "month_start_date" in text[: text.index("Exchange rangepartitioning(order_date")]
+    assert "month_start_date" not in text[text.index("Exchange rangepartitioning(order_date") :]
