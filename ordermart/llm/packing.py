@@ -27,6 +27,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,6 +36,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from ordermart.llm.scratch import stored
+from ordermart.llm.words import slices
 
 WINDOW, END = 2048, 1
 #: Tokens in one inverted index, about, and at most twice as many; distinct words whose ids a task remembers, at most.
@@ -46,6 +48,8 @@ ROUTE_TERMS = 4
 K1, B = 1.2, 0.75
 #: Characters without a cut that the splitting expression takes; it runs out of stack on about a million spaces.
 LONGEST = 1 << 16
+#: Bytes of texts that are cut into words together, besides one text; distinct words encoded in one call.
+BYTES, WORDS = 1 << 23, 1 << 12
 
 
 #: How the tokenizer splits a text before it merges bytes, and its one special token.
@@ -64,6 +68,9 @@ class WordwiseTokenizer:
 
     _runs = re.compile(r"\s ")
     _cut = re.compile(r"(?<=\S) ")
+    # The same for Arrow, whose \s is ASCII alone: texts that are not cut at every space, and words that may join with the next.
+    _white = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+    _uneven, _open = rf"^ |{_white} ", rf"^\z|{_white}\z"
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
@@ -71,6 +78,8 @@ class WordwiseTokenizer:
         self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.fallback = os.path.splitext(path)[0] + ".json"
         self.known: dict[str, bytes] = {}
+        self.spaced = np.zeros(self.encoding.n_vocab, bool)
+        self.spaced[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
 
     def parts(self, text: str) -> list[str]:
         """The text's parts; all but the first have lost the space in front."""
@@ -89,6 +98,45 @@ class WordwiseTokenizer:
         look = self.known.__getitem__
         return [np.frombuffer(self._ids(h) + b"".join(map(look, t)), "<u4") for h, t in zip(heads, tails)]
 
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts end to end, and the n + 1 bounds of each text's ids; no text is null.
+
+        Each distinct word of the texts is encoded once. Texts with white space in
+        front of a space are encoded one by one.
+        """
+        uneven = pc.match_substring_regex(texts, self._uneven)
+        words = pc.split_pattern(pc.if_else(uneven, "", texts), " ")
+        first, words = words.offsets.to_numpy(), words.flatten()
+        coded = words.dictionary_encode()
+
+        # A text's first word has no space in front.
+        heads = [self._ids(h) for h in words.take(pa.array(first[:-1])).to_pylist()]
+        for k in np.flatnonzero(uneven.to_numpy(zero_copy_only=False)).tolist():
+            heads[k] = self.encode([texts[k].as_py()])[0].tobytes()
+        codes = coded.indices.to_numpy().copy()
+        codes[first[:-1]] = len(coded.dictionary) + np.arange(len(heads))
+        known = pa.concat_arrays([self._encode_words(coded.dictionary), pa.array(heads, pa.binary())])
+        _, ends, ids = known.take(pa.array(codes)).buffers()
+        return np.frombuffer(ids or b"", "<u4"), np.frombuffer(ends, np.int32)[first] // 4
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of each of the words, which hold no space, with a space in front.
+
+        In a row of words, the ids that begin with a space begin a word. A word that
+        ends in white space would join with the next one, so it is encoded alone.
+        """
+        alone = pc.or_(pc.match_substring_regex(words, self._open), pc.greater(pc.utf8_length(words), LONGEST))
+        order = np.argsort(alone.to_numpy(zero_copy_only=False), kind="stable")
+        n = len(words) - (pc.sum(alone).as_py() or 0)
+        cuts = pa.array(np.append(np.arange(0, n, WORDS), n), pa.int32())
+        rows = pc.binary_join(pa.ListArray.from_arrays(cuts, words.take(pa.array(order[:n]))), " ").to_pylist()
+        ids = [np.array(self.encoding.encode(f" {row}", allowed_special="all"), np.uint32) for row in rows]
+        ids = np.concatenate([np.empty(0, np.uint32), *ids])
+        bounds = np.append(np.flatnonzero(self.spaced[ids]), len(ids)).astype(np.int32) * 4
+        found = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        rest = pa.array([self._ids(f" {w}") for w in words.take(pa.array(order[n:])).to_pylist()], pa.binary())
+        return pa.concat_arrays([found, rest]).take(pa.array(np.argsort(order)))
+
     def _ids(self, part: str) -> bytes:
         if len(part) > LONGEST:
             return array("I", _whole_file(self.fallback).encode(part, add_special_tokens=False).ids).tobytes()
@@ -191,12 +239,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         words = wordwise_tokenizer(tokenizer)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [np.append(x, np.uint32(END)) for x in words.encode([t or "" for t in part.column(1).to_pylist()])]
-                columns = [np.arange(row, row + len(ids)), pa.array([x.tobytes() for x in ids], pa.binary()), [len(x) for x in ids]]
-                row += len(ids)
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], schema.names)
+            texts = batch.column(1).fill_null("")
+            for some in slices(pc.binary_length(texts).to_numpy(), BYTES):
+                ids, bounds = words.encode_column(texts[some])
+                whole = [np.append(ids[a:b], np.uint32(END)) for a, b in zip(bounds[:-1], bounds[1:])]
+                columns = [np.arange(row, row + len(whole)), pa.array([x.tobytes() for x in whole], pa.binary()), [len(x) for x in whole]]
+                row += len(whole)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[some], *map(pa.array, columns)], schema.names)
 
     kinds = {"row": T.LongType(), "ids": T.BinaryType(), "doc_tokens": T.LongType()}
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, t) for n, t in kinds.items())])

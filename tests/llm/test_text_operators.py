@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,22 @@ def test_packing_holds_each_token_once(docs, texts):
     assert sorted(ends.values())[1:] == [packing.WINDOW] * (len(ends) - 1)
 
 
+def test_words_of_all_texts_are_encoded_together(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up for the test: white space, control strings and endings that could join with the next word.
+    odd = ["", " ", "a ", " a", "a  b", "x\n y", "x \ny", "a\n", "a\x1f b", "é\u3000 ü\xa0", "it's <|endoftext|> b<|endoftext|>", "日本 語 🙂 🙂"]
+    tokenizer = packing.WordwiseTokenizer(packing.default_tokenizer())
+    ids, bounds = tokenizer.encode_column(pa.array(odd))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [whole.encode(t, add_special_tokens=False).ids for t in odd]
+    assert [len(x) for x in tokenizer.encode_column(pa.array([], pa.string()))] == [0, 1]
+
+    calls, encode = [], tokenizer._ids
+    monkeypatch.setattr(tokenizer, "_ids", lambda part: calls.append(part) or encode(part))
+    tokenizer.encode_column(pa.array([f"text of {k} words" for k in range(100)]))
+    assert len(calls) == 100
+
+
 def test_white_space_of_any_length_is_encoded():
     found = packing.wordwise_tokenizer(packing.default_tokenizer()).encode(["x" + " " * 1_200_000 + "y", "x  y"])
     assert len(found[0]) == 1_200_001 and found[0][0] == found[1][0] and found[0][-1] == found[1][-1]
